@@ -86,3 +86,18 @@ def lead_numbering(spark: SparkSession, data_dir: str, store_dir: str | None = N
     )
     return apply_numbering_batch(store, read_table(spark, data_dir, "number_requests"), batch_id, now)
 
+
+
+def intake_then_number(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str = "batch", now=None) -> DataFrame:
+    """Merge accepted posts into the stored leads first, then number the requests against them,
+    so requests for fresh H posts find their lead. One row per request."""
+    from leadlake.functions.crypto import session_key
+    from leadlake.plans.intake import IntakeStore, run_intake
+    from leadlake.session import new_work_dir
+
+    root = store_dir or new_work_dir(spark, "intake-then-number")
+    intake_store = IntakeStore(spark, f"{root}/intake", read_table(spark, data_dir, "leads"))
+    run_intake(spark, read_table(spark, data_dir, "submissions"), intake_store, batch_id, session_key(spark))
+    store = NumberingStore(spark, f"{root}/numbering", intake_store.stored_leads(), stored_counter(read_table(spark, data_dir, "site_settings")))
+    apply_numbering_batch(store, read_table(spark, data_dir, "number_requests"), batch_id, now)
+    return store.results.read([batch_id])
