@@ -13,6 +13,8 @@ from leadlake.functions.urls import encoded_tracking, first_value, form_encode,
 from leadlake.operators.asof import asof_last
 from leadlake.operators.enrich import timed_enrichment as timed_join
 from leadlake.operators.posts import judged_posts
+from leadlake.plans.sql_parts import AMOUNTS, BROWSER, DEVICE, JUDGED, TRACKING_KEYS, blank, first_value as sql_first_value, query_pairs as sql_query_pairs, trim
+from leadlake.plans.sql_parts import traffic_source as sql_traffic_source
 from leadlake.sources import read_table
 
 
@@ -111,3 +113,47 @@ def post_metadata(posts: DataFrame, enriched: DataFrame) -> DataFrame:
 def client_metadata(spark: SparkSession, data_dir: str, bound_ms: int = rules.LOOKUP_BOUND_MS) -> DataFrame:
     posts = judged_posts(read_table(spark, data_dir, "submissions"))
     return post_metadata(posts, timed_enrichment(spark, data_dir, bound_ms))
+
+
+# Statements of the results above in DuckDB SQL, over the raw tables as views (used by tests).
+def _encode(x: str) -> str:
+    """Form encoding in DuckDB: its url_encode writes %20 for space, keeps '~' and escapes '*'."""
+    return f"replace(replace(replace(url_encode({x}), '%20', '+'), '~', '%7E'), '%2A', '*')"
+
+
+_KEPT = " || ".join(
+    f"CASE WHEN coalesce({sql_first_value('pairs', k)}, '') <> '' THEN '&{k}=' || {_encode(sql_first_value('pairs', k))} ELSE '' END"
+    for k in TRACKING_KEYS
+)
+_KEPT_ENCODED = f"ltrim({_KEPT}, '&')"
+_LAST_C_CHOICE = """(SELECT c.amount FROM amount_choices c WHERE c.session_id = v.session_id AND c.storage_key = 'form_c_selected_amount'
+    AND c.chosen_at <= v.loaded_at ORDER BY c.chosen_at DESC, c.choice_id DESC LIMIT 1)"""
+
+TRACKING_PARAMS_SQL = f"""WITH p AS (SELECT view_id, {sql_query_pairs('url')} AS pairs FROM page_views)
+SELECT * FROM (""" + " UNION ALL ".join(
+    f"SELECT view_id, '{k}' AS param_key, {sql_first_value('pairs', k)} AS param_value, {i} AS key_order FROM p"
+    for i, k in enumerate(TRACKING_KEYS, start=1)
+) + ") WHERE coalesce(param_value, '') <> ''"
+TRAFFIC_SOURCE_SQL = f"WITH {JUDGED}, p AS (SELECT lead_id, {sql_query_pairs('source_url')} AS pairs FROM judged) SELECT lead_id, {sql_traffic_source('pairs')} AS traffic_source FROM p"
+BACK_URL_SQL = f"""WITH p AS (SELECT view_id, {sql_query_pairs('url')} AS pairs FROM page_views WHERE page IN ('apply', 'h')), k AS (SELECT view_id, coalesce({_KEPT_ENCODED}, '') AS kept FROM p)
+SELECT view_id, CASE WHEN kept = '' THEN 'index.html' ELSE 'index.html?' || kept END AS link FROM k"""
+FORWARD_URL_SQL = f"""WITH c AS (SELECT * FROM amount_choices WHERE storage_key = 'form_c_selected_amount' AND amount IN {AMOUNTS}),
+m AS (SELECT c.choice_id, c.amount, v.view_id, v.url, row_number() OVER (PARTITION BY c.choice_id ORDER BY v.loaded_at DESC, v.view_id DESC) AS rn
+      FROM c JOIN page_views v ON v.session_id = c.session_id AND v.page = 'index' AND v.loaded_at <= c.chosen_at),
+p AS (SELECT choice_id, amount, view_id, {sql_query_pairs('url')} AS pairs FROM m WHERE rn = 1),
+k AS (SELECT choice_id, view_id, amount, coalesce({_KEPT_ENCODED}, '') AS kept FROM p)
+SELECT choice_id, view_id, 'apply.html?' || CASE WHEN kept = '' THEN '' ELSE kept || '&' END || 'amount=' || {_encode('amount')} || '&v=2026072703' AS link FROM k"""
+AMOUNT_RESTORE_SQL = f"""WITH s AS (SELECT v.view_id, {_LAST_C_CHOICE} AS saved FROM page_views v WHERE v.page = 'index')
+SELECT view_id, saved, CASE WHEN saved IN {AMOUNTS} THEN saved ELSE '' END AS restored, coalesce(saved IN {AMOUNTS}, false) AS can_continue FROM s"""
+AMOUNT_PRECEDENCE_SQL = f"""WITH s AS (SELECT v.view_id, {sql_first_value(sql_query_pairs('v.url'), 'amount')} AS url_amount, {_LAST_C_CHOICE} AS saved_amount FROM page_views v WHERE v.page = 'apply'),
+t AS (SELECT *, CASE WHEN coalesce(url_amount, '') <> '' THEN url_amount ELSE saved_amount END AS selected FROM s)
+SELECT view_id, url_amount, saved_amount, selected, coalesce(selected IN {AMOUNTS}, false) AS valid FROM t"""
+LATEST_CHOICE_SQL = """SELECT session_id, storage_key, arg_max(amount, (chosen_at, choice_id)) AS amount, max(chosen_at) AS chosen_at,
+  arg_max(choice_id, (chosen_at, choice_id)) AS choice_id, count(*) AS writes FROM amount_choices GROUP BY session_id, storage_key"""
+_IN_TIME = f"""in_time AS (SELECT view_id, answer_id, {trim(blank('ip_address'))} AS ip_address FROM (
+  SELECT a.*, row_number() OVER (PARTITION BY a.view_id ORDER BY a.answered_at, a.answer_id) AS rn
+  FROM lookup_answers a JOIN page_views v ON v.view_id = a.view_id
+  WHERE a.answered_at BETWEEN v.loaded_at AND v.loaded_at + INTERVAL 2500 MILLISECOND) WHERE rn = 1)"""
+TIMED_ENRICHMENT_SQL = f"WITH {_IN_TIME} SELECT v.view_id, t.answer_id, coalesce(t.ip_address, '') AS ip_address FROM page_views v LEFT JOIN in_time t USING (view_id)"
+CLIENT_METADATA_SQL = f"""WITH {JUDGED}, {_IN_TIME}
+SELECT j.lead_id, coalesce(t.ip_address, '') AS ip_address, {DEVICE} AS device_type, {BROWSER} AS browser_name FROM judged j LEFT JOIN in_time t ON t.view_id = j.view_id"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leadlake.functions.classify import amount_in_domain, answer_status, browser_class, device_class, is_blocked_answer, is_clear_answer
 from leadlake.functions.text import js_trim, or_empty
 from leadlake.operators.posts import cleaned_fields, form_blocked, judged_posts, with_decision
+from leadlake.plans.sql_parts import AMOUNTS, BROWSER, C_ERRORS, DEVICE, H_BLOCKED, H_CLEAR, H_ERRORS, JUDGED, blank, trim
 from leadlake.sources import read_table
 
 
@@ -114,3 +115,35 @@ def row_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_id.groupBy("row_id").agg(
         F.first("lead_id").alias("lead_id"), F.first("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies")
     ).select("lead_id", "received_at", "row_id", "copies")
+
+
+# Statements of the results above in DuckDB SQL, over the raw tables as views (used by tests).
+
+VALIDATE_C_SQL = f"WITH {JUDGED} SELECT lead_id, len({C_ERRORS}) = 0 AS accepted, {C_ERRORS} AS errors FROM judged WHERE form_variant = 'C'"
+VALIDATE_H_SQL = f"WITH {JUDGED} SELECT lead_id, len({H_ERRORS}) = 0 AS accepted, {H_ERRORS} AS errors FROM judged WHERE form_variant = 'H'"
+FLAG_TRISTATE_SQL = f"""SELECT q2_bank_status,
+  CASE WHEN {H_BLOCKED} THEN 'blocked' WHEN {H_CLEAR} THEN 'clear' ELSE 'unknown' END AS status, count(*) AS rows
+FROM submissions GROUP BY q2_bank_status"""
+AMOUNT_DOMAIN_SQL = f"WITH {JUDGED} SELECT lead_id, q3_amount_needed AS amount, coalesce(q3_amount_needed IN {AMOUNTS}, false) AS in_domain FROM judged"
+CLEAN_FIELDS_SQL = f"""WITH {JUDGED}, d AS (SELECT *, substr(regexp_replace({blank('age')}, '[^0-9]', '', 'g'), 1, 8) AS d8 FROM judged)
+SELECT lead_id, form_variant,
+  CASE WHEN form_variant = 'H' THEN substr(regexp_replace({blank('phone')}, '[^0-9+\\-\\x{{0009}}-\\x{{000D}}\\x{{0020}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}\\x{{FEFF}}]', '', 'g'), 1, 20) END AS phone_clean,
+  CASE WHEN form_variant = 'C' THEN substr(regexp_replace({blank('age')}, '[^0-9]', '', 'g'), 1, 3) END AS age_digits,
+  CASE WHEN form_variant = 'H' THEN CASE WHEN length(d8) <= 4 THEN d8 WHEN length(d8) <= 6 THEN substr(d8, 1, 4) || '/' || substr(d8, 5)
+    ELSE substr(d8, 1, 4) || '/' || substr(d8, 5, 2) || '/' || substr(d8, 7) END END AS birth_date
+FROM d"""
+QUALIFICATION_STATE_SQL = f"""WITH {JUDGED} SELECT lead_id, CASE
+  WHEN {H_BLOCKED} THEN 'blocked'
+  WHEN coalesce(q3_amount_needed IN {AMOUNTS}, false) AND {trim(blank('name'))} <> '' AND {trim(blank('phone'))} <> ''
+       AND {trim(blank('age'))} <> '' AND {trim(blank('line_id'))} <> '' AND {H_CLEAR} THEN 'ready'
+  WHEN coalesce(q3_amount_needed IN {AMOUNTS}, false) THEN 'amount_chosen' ELSE 'start' END AS state
+FROM judged WHERE form_variant = 'H'"""
+DEVICE_CLASS_SQL = f"WITH {JUDGED} SELECT lead_id, {DEVICE} AS device_type FROM judged"
+BROWSER_CLASS_SQL = f"WITH {JUDGED} SELECT lead_id, {BROWSER} AS browser_name FROM judged"
+_ERRS = f"CASE form_variant WHEN 'C' THEN {C_ERRORS} WHEN 'H' THEN {H_ERRORS} ELSE ['form_variant:invalid'] END"
+_FORM_BLOCKED = f"CASE form_variant WHEN 'C' THEN {blank('q2_bank_status')} = '警示戶' WHEN 'H' THEN {H_BLOCKED} ELSE false END"
+REJECT_REPORT_SQL = f"""WITH {JUDGED}, e AS (SELECT *, {_ERRS} AS errors FROM judged)
+SELECT lead_id, form_variant, split_part(err, ':', 1) AS field, split_part(err, ':', 2) AS code, CAST(pos AS INTEGER) AS rule_order,
+  CASE WHEN NOT coalesce(q3_amount_needed IN {AMOUNTS}, false) THEN 'amount' WHEN {_FORM_BLOCKED} THEN 'blocked' END AS form_code
+FROM (SELECT *, unnest(errors) AS err, unnest(generate_series(1, len(errors))) AS pos FROM e WHERE len(errors) > 0)"""
+REJECT_COUNTS_BY_FIELD_SQL = f"""SELECT form_variant, field, code, count(DISTINCT lead_id) AS posts FROM ({REJECT_REPORT_SQL}) GROUP BY ALL"""
