@@ -13,6 +13,9 @@ from leadlake.functions.urls import query_pairs, traffic_source
 from leadlake.operators.components import connected_groups
 from leadlake.operators.posts import decide, judged_posts
 from leadlake.plans.events import click_marks
+from leadlake.plans.sql_parts import BROWSER, DECIDED, DEVICE, JUDGED
+from leadlake.plans.sql_parts import query_pairs as sql_query_pairs
+from leadlake.plans.sql_parts import traffic_source as sql_traffic_source
 from leadlake.sources import read_table
 
 
@@ -138,3 +141,36 @@ def duplicate_applicant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     groups = connected_groups(edges, node="lead_id", key="key")
     return groups.where(F.col("group_size") >= 2).select("lead_id", "group_id", F.col("group_size").cast("long"))
+
+
+# Statements of the results above in DuckDB SQL, over the raw tables as views (used by tests).
+_FLAGS = """f AS (SELECT v.view_id, v.site_id, v.loaded_at,
+    bool_or(a.answered_at BETWEEN v.loaded_at AND v.loaded_at + INTERVAL 2500 MILLISECOND) AS in_time,
+    bool_or(a.answered_at > v.loaded_at + INTERVAL 2500 MILLISECOND) AS late
+  FROM page_views v LEFT JOIN lookup_answers a ON a.view_id = v.view_id GROUP BY ALL)"""
+LOOKUP_COVERAGE_SQL = f"""WITH {_FLAGS}
+SELECT site_id, CAST(loaded_at AS DATE) AS day, count(*) AS loads, count(*) FILTER (WHERE coalesce(in_time, false)) AS in_time,
+  count(*) FILTER (WHERE NOT coalesce(in_time, false) AND coalesce(late, false)) AS late,
+  count(*) FILTER (WHERE NOT coalesce(in_time, false) AND NOT coalesce(late, false)) AS none
+FROM f GROUP BY ALL"""
+AMOUNT_MIX_SQL = f"""WITH {JUDGED}, {DECIDED}
+SELECT CAST(received_at AS DATE) AS day, form_variant, q3_amount_needed AS amount, count(*) AS leads FROM decided WHERE accepted GROUP BY ALL"""
+DEVICE_BROWSER_MIX_SQL = f"""WITH {JUDGED}, {DECIDED}
+SELECT form_variant, {DEVICE} AS device_type, {BROWSER} AS browser_name, count(*) AS posts, count(*) FILTER (WHERE accepted) AS accepted FROM decided GROUP BY ALL"""
+_OUTCOMES = f"""o AS (SELECT d.lead_id, d.site_id, d.source_url, d.accepted,
+    d.accepted AND EXISTS (SELECT 1 FROM chat_clicks c WHERE c.lead_id = d.lead_id) AS clicked FROM decided d)"""
+SESSION_JOURNEY_SQL = f"""WITH {JUDGED}, {DECIDED}, {_OUTCOMES},
+v AS (SELECT session_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at, count(*) AS loads, list_sort(list(DISTINCT page)) AS pages
+      FROM page_views GROUP BY session_id),
+p AS (SELECT s.session_id, count(*) AS posts, count(*) FILTER (WHERE o.accepted) AS accepted, count(*) FILTER (WHERE o.clicked) AS clicked
+      FROM (SELECT DISTINCT session_id, lead_id FROM submissions) s JOIN o USING (lead_id) GROUP BY s.session_id)
+SELECT coalesce(v.session_id, p.session_id) AS session_id, v.first_loaded_at, v.last_loaded_at, coalesce(v.loads, 0) AS loads,
+  coalesce(v.pages, []) AS pages, coalesce(p.posts, 0) AS posts, coalesce(p.accepted, 0) AS accepted, coalesce(p.clicked, 0) AS clicked
+FROM v FULL JOIN p ON p.session_id = v.session_id"""
+FUNNEL_BY_SOURCE_SQL = f"""WITH {JUDGED}, {DECIDED}, {_OUTCOMES},
+l AS (SELECT site_id, {sql_traffic_source(sql_query_pairs('url'))} AS source, count(*) AS loads, count(DISTINCT session_id) AS sessions FROM page_views GROUP BY ALL),
+p AS (SELECT site_id, {sql_traffic_source(sql_query_pairs('source_url'))} AS source, count(*) AS posts, count(*) FILTER (WHERE accepted) AS accepted,
+      count(*) FILTER (WHERE clicked) AS clicked FROM o GROUP BY ALL)
+SELECT site_id, source, sum(loads)::BIGINT AS loads, sum(sessions)::BIGINT AS sessions, sum(posts)::BIGINT AS posts, sum(accepted)::BIGINT AS accepted, sum(clicked)::BIGINT AS clicked
+FROM (SELECT site_id, source, loads, sessions, 0 AS posts, 0 AS accepted, 0 AS clicked FROM l
+      UNION ALL SELECT site_id, source, 0, 0, posts, accepted, clicked FROM p) GROUP BY site_id, source"""

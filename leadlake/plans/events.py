@@ -13,6 +13,7 @@ from leadlake.operators.posts import decide
 from leadlake.operators.settings import site_config
 from leadlake.plans.settings import _settings
 from leadlake.session import new_work_dir
+from leadlake.plans.sql_parts import DECIDED, JUDGED
 from leadlake.sources import read_table
 from leadlake.sources.store import FolderTable
 
@@ -146,3 +147,10 @@ def mark_line_clicked_rpc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored leads with the chat clicks naming them recorded on the row."""
     leads = read_table(spark, data_dir, "leads").select("id", "created_at", "site_id", "landing_variant")
     return mark_clicked(leads, read_table(spark, data_dir, "chat_clicks"))
+
+
+# Statements of the results above in DuckDB SQL, over the raw tables as views (used by tests).
+CLICK_MARK_SQL = f"""WITH {JUDGED}, {DECIDED}, c AS (SELECT lead_id, count(*) AS n, min(clicked_at) AS first_at FROM chat_clicks GROUP BY lead_id)
+SELECT d.lead_id, c.n IS NOT NULL AS clicked, coalesce(c.n, 0) AS n_clicks, c.first_at AS first_clicked_at FROM decided d LEFT JOIN c USING (lead_id) WHERE d.accepted"""
+ORPHAN_CLICKS_SQL = """SELECT click_id, lead_id, clicked_at FROM chat_clicks c
+WHERE NOT EXISTS (SELECT 1 FROM submissions s WHERE s.lead_id = c.lead_id) AND NOT EXISTS (SELECT 1 FROM leads l WHERE l.id = c.lead_id)"""

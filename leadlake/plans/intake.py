@@ -21,6 +21,7 @@ from leadlake.functions.classify import browser_class, device_class
 from leadlake.functions import rules
 from leadlake.schemas import LEADS
 from leadlake.session import new_work_dir
+from leadlake.plans.sql_parts import DECIDED, JUDGED
 from leadlake.sources import read_table
 from leadlake.sources.store import FolderTable
 
@@ -226,3 +227,7 @@ def lead_record_append(
         out = coded.select(*kept).join(records_table.read(exclude=batch_id).select("id"), "id", "left_anti")
         records_table.write_batch(out, batch_id)
     return records_table.read([batch_id])
+
+
+# Statement of the intake decisions in DuckDB SQL, over the raw tables as views (used by tests).
+INTAKE_DECISIONS_SQL = f"WITH {JUDGED}, {DECIDED} SELECT lead_id, form_variant, accepted, already_stored, n_rows, errors FROM decided"

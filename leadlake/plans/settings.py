@@ -11,6 +11,7 @@ from leadlake.functions import rules
 from leadlake.operators import settings as ops
 from leadlake.operators.broadcast import bounded_broadcast
 from leadlake.operators.posts import judged_posts
+from leadlake.plans.sql_parts import blank, trim
 from leadlake.sources import read_table, table_path
 
 # Columns a page asks for, in order, with their types; a stored table may lack some.
@@ -140,3 +141,19 @@ def join_settings(posts: DataFrame, settings: DataFrame, max_broadcast_rows: int
 def settings_join(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = judged_posts(read_table(spark, data_dir, "submissions"))
     return join_settings(posts, _settings(spark, data_dir)).drop("variant")
+
+
+# Statements of the results above in DuckDB SQL, over the raw tables as views (used by tests).
+SETTINGS_READ_SQL = """SELECT count(*) > 0 AS found, first(line_url) AS line_url, first(line_id) AS line_id, first(pixel_ids) AS pixel_ids
+FROM site_settings WHERE settings_id = 1"""
+SETTINGS_BACKFILL_SQL = """SELECT settings_id,
+  CASE WHEN settings_id = 1 THEN coalesce(h_line_url, e_line_url, line_url) ELSE h_line_url END AS h_line_url,
+  CASE WHEN settings_id = 1 THEN greatest(coalesce(client_copy_next_number_h, 1), 1) ELSE client_copy_next_number_h END AS client_copy_next_number_h
+FROM site_settings"""
+CONTACT_LINK_SQL = f"""WITH v AS (SELECT s.*, x.variant,
+    CASE WHEN x.variant = 'H' THEN CASE WHEN coalesce(h_line_url, '') <> '' THEN h_line_url ELSE line_url END ELSE line_url END AS u
+  FROM site_settings s CROSS JOIN (VALUES ('C'), ('H')) x(variant))
+SELECT settings_id, variant,
+  CASE WHEN coalesce(u, '') = '' THEN 'https://chat.example/default' ELSE {trim('u')} END AS url,
+  CASE WHEN coalesce(u, '') = '' OR starts_with(lower({trim('u')}), 'https://short.example/') THEN '' ELSE {trim(blank('line_id'))} END AS label
+FROM v"""
