@@ -32,9 +32,11 @@ def _lead_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads, sessions, posts, accepted and clicked-through leads per (site, traffic source)."""
-    views = read_table(spark, data_dir, "page_views").select("site_id", "session_id", traffic_source(query_pairs("url")).alias("source"))
+    views = read_table(spark, data_dir, "page_views").select("site_id", "session_id", query_pairs("url").alias("_pairs"))
+    views = views.select("site_id", "session_id", traffic_source(F.col("_pairs")).alias("source"))
     loads = views.groupBy("site_id", "source").agg(F.count(F.lit(1)).alias("loads"), F.count_distinct("session_id").alias("sessions"))
-    leads = _lead_outcomes(spark, data_dir).select("site_id", traffic_source(query_pairs("source_url")).alias("source"), "lead_id", "accepted", "clicked")
+    leads = _lead_outcomes(spark, data_dir).select("site_id", query_pairs("source_url").alias("_pairs"), "lead_id", "accepted", "clicked")
+    leads = leads.select("site_id", traffic_source(F.col("_pairs")).alias("source"), "lead_id", "accepted", "clicked")
     posts = leads.groupBy("site_id", "source").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if("accepted").alias("accepted"), F.count_if(F.col("accepted") & F.col("clicked")).alias("clicked")
     )
@@ -100,8 +102,8 @@ def approx_lookup_delay(spark: SparkSession, data_dir: str, accuracy: int = 10_0
 def approx_sessions_by_source(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sessions (HyperLogLog++) and exact loads per (week, traffic source)."""
     views = read_table(spark, data_dir, "page_views").select(
-        F.to_date(F.date_trunc("week", "loaded_at")).alias("week"), traffic_source(query_pairs("url")).alias("source"), "session_id"
-    )
+        F.to_date(F.date_trunc("week", "loaded_at")).alias("week"), query_pairs("url").alias("_pairs"), "session_id"
+    ).select("week", traffic_source(F.col("_pairs")).alias("source"), "session_id")
     return views.groupBy("week", "source").agg(
         F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions"), F.count(F.lit(1)).alias("loads")
     )

@@ -21,12 +21,14 @@ from leadlake.sources import read_table
 def tracking_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form (view_id, key, first value, allow-list position) of each load's kept tracking parameters."""
     views = read_table(spark, data_dir, "page_views")
-    kept = views.select("view_id", F.explode(tracking_entries(query_pairs("url"))).alias("e"))
+    pairs = views.select("view_id", query_pairs("url").alias("_pairs"))
+    kept = pairs.select("view_id", F.explode(tracking_entries(F.col("_pairs"))).alias("e"))
     return kept.select("view_id", "e.param_key", "e.param_value", F.col("e.key_order").cast("int").alias("key_order"))
 
 
 def post_traffic_source(posts: DataFrame) -> DataFrame:
-    return posts.select("lead_id", traffic_source(query_pairs("source_url")).alias("traffic_source"))
+    pairs = posts.select("lead_id", query_pairs("source_url").alias("_pairs"))
+    return pairs.select("lead_id", traffic_source(F.col("_pairs")).alias("traffic_source"))
 
 
 def traffic_source_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +38,8 @@ def traffic_source_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def back_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back link of each apply or H page load to the amount page, with the kept tracking parameters."""
-    views = read_table(spark, data_dir, "page_views").where(F.col("page").isin("apply", "h"))
-    params = F.coalesce(encoded_tracking(query_pairs("url")), F.lit(""))
+    views = read_table(spark, data_dir, "page_views").where(F.col("page").isin("apply", "h")).select("view_id", query_pairs("url").alias("_pairs"))
+    params = F.coalesce(encoded_tracking(F.col("_pairs")), F.lit(""))
     link = F.when(params == "", F.lit("index.html")).otherwise(F.concat(F.lit("index.html?"), params))
     return views.select("view_id", link.alias("link"))
 
@@ -51,8 +53,8 @@ def forward_url(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600)
     choices = _c_choices(spark, data_dir).where(amount_in_domain("amount")).select("choice_id", "session_id", "chosen_at", "amount")
     loads = read_table(spark, data_dir, "page_views").where(F.col("page") == "index").select("session_id", "loaded_at", "view_id", "url")
     matched = asof_last(choices, loads, ["session_id"], "chosen_at", "loaded_at", "view_id", ["view_id", "url"], bucket_seconds, prefix="load_")
-    matched = matched.where(F.col("load_view_id").isNotNull())
-    kept = F.coalesce(encoded_tracking(query_pairs("load_url")), F.lit(""))
+    matched = matched.where(F.col("load_view_id").isNotNull()).withColumn("_pairs", query_pairs("load_url"))
+    kept = F.coalesce(encoded_tracking(F.col("_pairs")), F.lit(""))
     tail = F.concat(F.lit("amount="), form_encode("amount"), F.lit("&v="), F.lit(rules.FORWARD_VERSION_TAG))
     link = F.concat(F.lit("apply.html?"), F.when(kept == "", tail).otherwise(F.concat(kept, F.lit("&"), tail)))
     return matched.select("choice_id", F.col("load_view_id").alias("view_id"), link.alias("link"))
@@ -66,8 +68,8 @@ def _saved_choice(spark: SparkSession, data_dir: str, page: str, bucket_seconds:
 
 def amount_precedence(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
     """Amount each apply page works with: the URL value if non-empty, else the session's saved choice."""
-    views = _saved_choice(spark, data_dir, "apply", bucket_seconds)
-    url_amount = first_value(query_pairs("url"), "amount")
+    views = _saved_choice(spark, data_dir, "apply", bucket_seconds).withColumn("_pairs", query_pairs("url"))
+    url_amount = first_value(F.col("_pairs"), "amount")
     out = views.select("view_id", url_amount.alias("url_amount"), F.col("saved_amount"))
     selected = F.when(F.coalesce(F.col("url_amount"), F.lit("")) != "", F.col("url_amount")).otherwise(F.col("saved_amount"))
     return out.withColumn("selected", selected).withColumn("valid", amount_in_domain("selected"))
