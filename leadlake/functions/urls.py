@@ -24,9 +24,12 @@ def url_query(url) -> Column:
 
 
 def form_decode(c) -> Column:
-    """Decode one form-encoded key or value; a '%' not starting a valid escape stays as it is."""
-    fixed = F.regexp_replace(col_of(c), "%(?![0-9A-Fa-f]{2})", "%25")
-    return F.coalesce(F.try_url_decode(fixed), col_of(c))
+    """Decode one form-encoded key or value; a '%' not starting a valid escape stays as it is.
+    Text without '%' or '+' is returned as it is, skipping the regex and decoder."""
+    c = col_of(c)
+    fixed = F.regexp_replace(c, "%(?![0-9A-Fa-f]{2})", "%25")
+    plain = (F.instr(c, "%") == 0) & (F.instr(c, "+") == 0)
+    return F.when(plain, c).otherwise(F.coalesce(F.try_url_decode(fixed), c))
 
 
 def form_encode(c) -> Column:
