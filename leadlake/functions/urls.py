@@ -55,16 +55,32 @@ def first_value(pairs: Column, key: str) -> Column:
     return F.get(F.filter(pairs, lambda x: x["k"] == F.lit(key)), 0)["v"]
 
 
+def _first_values(pairs: Column, keys, finish):
+    """One pass over the pairs collecting the first value of each of ``keys`` into a struct, then
+    ``finish(struct)``; the struct is bound once, so nothing is recomputed per key."""
+    init = F.struct(*[F.lit(None).cast("string").alias(k) for k in keys])
+
+    def merge(acc, x):
+        return F.struct(*[F.when(acc[k].isNull() & (x["k"] == F.lit(k)), x["v"]).otherwise(acc[k]).alias(k) for k in keys])
+
+    return F.aggregate(pairs, init, merge, finish)
+
+
 def tracking_entries(pairs: Column) -> Column:
     """array<struct<param_key, param_value, key_order>> of the allow-listed keys whose first value
     is not '', in allow-list order."""
-    entries = F.array(
-        *[
-            F.struct(F.lit(k).alias("param_key"), first_value(pairs, k).alias("param_value"), F.lit(i).alias("key_order"))
-            for i, k in enumerate(TRACKING_KEYS, start=1)
-        ]
-    )
-    return F.filter(entries, lambda e: F.coalesce(e["param_value"], F.lit("")) != F.lit(""))
+
+    def entries(first):
+        arr = F.array(
+            *[
+                F.struct(F.lit(k).alias("param_key"), first[k].alias("param_value"), F.lit(i).alias("key_order"))
+                for i, k in enumerate(TRACKING_KEYS, start=1)
+            ]
+        )
+        return F.filter(arr, lambda e: F.coalesce(e["param_value"], F.lit("")) != F.lit(""))
+
+    return F.coalesce(_first_values(pairs, TRACKING_KEYS, entries), F.array().cast(
+        "array<struct<param_key:string,param_value:string,key_order:int>>"))
 
 
 def encoded_tracking(pairs: Column) -> Column:
@@ -79,11 +95,14 @@ def encoded_tracking(pairs: Column) -> Column:
 def traffic_source(pairs: Column) -> Column:
     """Explicit source (utm_source if non-empty, else source), trimmed and cut to 80 characters;
     else 'FB' for a click id of fbclid, 'TikTok' for ttclid; else null."""
-    utm = first_value(pairs, "utm_source")
-    explicit = F.coalesce(F.nullif(utm, F.lit("")), first_value(pairs, "source"), F.lit(""))
-    trimmed = js_trim(explicit)
-    return (
-        F.when(trimmed != "", trimmed.substr(1, 80))
-        .when(F.coalesce(first_value(pairs, "fbclid"), F.lit("")) != "", F.lit("FB"))
-        .when(F.coalesce(first_value(pairs, "ttclid"), F.lit("")) != "", F.lit("TikTok"))
-    )
+
+    def decide(first):
+        explicit = F.coalesce(F.nullif(first["utm_source"], F.lit("")), first["source"], F.lit(""))
+        trimmed = js_trim(explicit)
+        return (
+            F.when(trimmed != "", trimmed.substr(1, 80))
+            .when(F.coalesce(first["fbclid"], F.lit("")) != "", F.lit("FB"))
+            .when(F.coalesce(first["ttclid"], F.lit("")) != "", F.lit("TikTok"))
+        )
+
+    return _first_values(pairs, ("utm_source", "source", "fbclid", "ttclid"), decide)
