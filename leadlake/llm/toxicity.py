@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.llm.ngram_join import SHINGLE_WORDS, forest_keys
 from leadlake.llm.samples import fitted, labelled_examples
-from leadlake.llm.words import U, Words, slices
+from leadlake.llm.words import U, Words, shingles, slices
 
 BEGINNINGS = (5, 6, 7, 8)
 CHANCE = 0.05
@@ -105,8 +106,23 @@ class Examples:
         return self.known[key]
 
 
+def without_copies(rows: pd.DataFrame) -> pd.DataFrame:
+    """Examples without those that share a run of MinHash values with an earlier one: the words of a text that was copied often would seem to mark its label."""
+    met, kept = set(), np.ones(len(rows), bool)
+    for words in slices(rows.text.tolist()):
+        hashes, offsets = shingles(words, SHINGLE_WORDS)
+        some = np.flatnonzero(np.diff(offsets))
+        keys = forest_keys(hashes, np.append(offsets[some], len(hashes)), depth=3, trees=6) if len(some) else []
+        for i, own in zip(some.tolist(), keys):
+            own = set(zip(range(len(own)), own.tolist()))
+            kept[words.first + i] = met.isdisjoint(own)
+            met |= own
+    return rows[kept].reset_index(drop=True)
+
+
 def fit_examples(rows: pd.DataFrame) -> Examples:
     """Choose the terms that mark toxic examples and index the examples that have any."""
+    rows = without_copies(rows)
     label = rows.label.to_numpy(int)
     n_toxic, n_clean = int(label.sum()), int((label == 0).sum())
     texts = rows.text.tolist()
