@@ -24,16 +24,23 @@ def hmac_sha256_hex(c: Column, key: bytes) -> Column:
     return F.sha2(F.concat(F.lit(outer_pad), inner), 256)
 
 
-KEY_CONF = "spark.leadlake.pseudonymKey"
+KEY_CONF = "spark.leadlake.pseudonymSecret"
+REDACTION_CONF = "spark.sql.redaction.string.regex"
 
 
-def session_key(spark) -> bytes:
-    """The pseudonymisation key from ``spark.leadlake.pseudonymKey``.
+def session_key(spark, store_dir: str | None = None) -> bytes:
+    """The pseudonymisation key from ``spark.leadlake.pseudonymSecret``.
 
     When the setting is absent a random key is made once for the session, so codes are
-    consistent within it but cannot be reproduced elsewhere; production runs set the key.
+    consistent within it but cannot be reproduced elsewhere. A job that writes to a lasting store, named
+    by ``store_dir``, fails without the setting, as its codes would differ from run to run. Plans print
+    the padded key as a literal, which the session is told to hide.
     """
+    if not spark.conf.get(REDACTION_CONF, None):
+        spark.conf.set(REDACTION_CONF, "(?i)0x[0-9a-f]{128}|X'[0-9a-f]{128}'")
     value = spark.conf.get(KEY_CONF, None)
+    if not value and store_dir:
+        raise RuntimeError(f"{KEY_CONF} must be set to write person codes to {store_dir}")
     if not value:
         import secrets
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from leadlake.functions import rules
 from leadlake.functions.classify import browser_class, device_class
+from leadlake.functions.crypto import hmac_sha256_hex, session_key
 from leadlake.functions.text import ascii_digits, js_trim, or_empty
 from leadlake.functions.urls import query_pairs, traffic_source
 from leadlake.operators.components import connected_groups
 from leadlake.operators.posts import decide, judged_posts
-from leadlake.plans.events import click_marks
 from leadlake.plans.sql_parts import BROWSER, DECIDED, DEVICE, JUDGED
 from leadlake.plans.sql_parts import query_pairs as sql_query_pairs
 from leadlake.plans.sql_parts import traffic_source as sql_traffic_source
@@ -25,9 +25,8 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lead_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lead id: judged post fields, accepted, and clicked (accepted and clicked through)."""
-    decisions = _decisions(spark, data_dir)
-    marks = click_marks(decisions.where("accepted"), read_table(spark, data_dir, "chat_clicks")).select("lead_id", "clicked")
-    return decisions.join(marks, "lead_id", "left").withColumn("clicked", F.coalesce("clicked", F.lit(False)))
+    named = read_table(spark, data_dir, "chat_clicks").groupBy("lead_id").agg(F.count(F.lit(1)).alias("_clicks"))
+    return _decisions(spark, data_dir).join(named, "lead_id", "left").withColumn("clicked", F.col("accepted") & F.col("_clicks").isNotNull()).drop("_clicks")
 
 
 def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +140,8 @@ def duplicate_applicant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(handle != "", F.concat(F.lit("h:"), handle)),
         )).alias("key"),
     )
-    groups = connected_groups(edges, node="lead_id", key="key")
+    coded = edges.withColumn("key", hmac_sha256_hex(F.col("key"), session_key(spark)))  # the keys are written between rounds
+    groups = connected_groups(coded, node="lead_id", key="key")
     return groups.where(F.col("group_size") >= 2).select("lead_id", "group_id", F.col("group_size").cast("long"))
 
 

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlake.functions import rules
-from leadlake.operators.broadcast import bounded_broadcast
 from leadlake.operators.posts import decide
 from leadlake.operators.settings import site_config
 from leadlake.plans.settings import _settings
 from leadlake.session import new_work_dir
 from leadlake.plans.sql_parts import DECIDED, JUDGED
 from leadlake.sources import read_table
-from leadlake.sources.store import FolderTable
+from leadlake.sources.store import FolderTable, input_id
 
 OUTBOX = T.StructType(
     [
@@ -29,10 +28,9 @@ OUTBOX = T.StructType(
 )
 
 
-def site_destinations(settings: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
-    """(site_id, variant, destinations): the resolved list per settings row and variant, checked small."""
-    config = site_config(settings).select(F.col("settings_id").alias("site_id"), "variant", "destinations")
-    return bounded_broadcast(config, max_broadcast_rows)
+def site_destinations(settings: DataFrame) -> DataFrame:
+    """(site_id, variant, destinations): the resolved list per settings row and variant."""
+    return site_config(settings).select(F.col("settings_id").alias("site_id"), "variant", "destinations")
 
 
 def with_destinations(df: DataFrame, variant, settings: DataFrame) -> DataFrame:
@@ -82,12 +80,13 @@ def write_outbox(outbox: FolderTable, events: DataFrame, batch_id: str) -> DataF
     return outbox.read([batch_id])
 
 
-def event_outbox(spark: SparkSession, data_dir: str, outbox_dir: str | None = None, batch_id: str = "submissions") -> DataFrame:
+def event_outbox(spark: SparkSession, data_dir: str, outbox_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Outbox rows written for leads accepted and not already stored; each event once."""
-    decisions = decide(read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "leads"))
+    posts = read_table(spark, data_dir, "submissions")
+    decisions = decide(posts, read_table(spark, data_dir, "leads"))
     events = fanout(decisions.where(F.col("accepted") & ~F.col("already_stored")), _settings(spark, data_dir))
     outbox = FolderTable(spark, outbox_dir or new_work_dir(spark, "outbox"), OUTBOX)
-    return write_outbox(outbox, events, batch_id)
+    return write_outbox(outbox, events, batch_id or input_id(posts))
 
 
 def view_destinations(page_views: DataFrame, settings: DataFrame) -> DataFrame:
@@ -98,7 +97,10 @@ def view_destinations(page_views: DataFrame, settings: DataFrame) -> DataFrame:
 
 def first_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest load per (session, destination) by (loaded_at, view_id): one page-view event each."""
-    loads = view_destinations(read_table(spark, data_dir, "page_views"), _settings(spark, data_dir))
+    views = read_table(spark, data_dir, "page_views").withColumn("page", F.when(F.col("page") == "h", "h").otherwise("c"))
+    # only the first load of a session, site and form can be the first one of a destination
+    earliest = views.groupBy("session_id", "site_id", "page").agg(F.min(F.struct("loaded_at", "view_id")).alias("_f")).select("session_id", "site_id", "page", "_f.*")
+    loads = view_destinations(earliest, _settings(spark, data_dir))
     first = loads.groupBy("session_id", "destination_id").agg(F.min(F.struct("loaded_at", "view_id")).alias("_f"))
     return first.select("session_id", "destination_id", "_f.view_id", "_f.loaded_at")
 
@@ -144,8 +146,12 @@ def mark_clicked(leads: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def mark_line_clicked_rpc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored leads with the chat clicks naming them recorded on the row."""
-    leads = read_table(spark, data_dir, "leads").select("id", "created_at", "site_id", "landing_variant")
+    """Leads, those of newly accepted posts included, with the chat clicks naming them recorded on the row."""
+    from leadlake.plans.intake import merged_rows
+
+    stored = read_table(spark, data_dir, "leads")
+    fresh = merged_rows(decide(read_table(spark, data_dir, "submissions"), stored))
+    leads = stored.unionByName(fresh).select("id", "created_at", "site_id", "landing_variant")
     return mark_clicked(leads, read_table(spark, data_dir, "chat_clicks"))
 
 

@@ -23,7 +23,8 @@ from leadlake.schemas import LEADS
 from leadlake.session import new_work_dir
 from leadlake.plans.sql_parts import DECIDED, JUDGED
 from leadlake.sources import read_table
-from leadlake.sources.store import FolderTable
+from leadlake.sources.store import FolderTable, input_id
+from leadlake.sources.tables import table_path
 
 PERSON_FIELDS = ("name", "phone", "age", "line_id")
 DECISION_COLUMNS = ["lead_id", "form_variant", "accepted", "already_stored", "n_rows", "errors"]
@@ -90,18 +91,24 @@ def merged_rows(decisions: DataFrame) -> DataFrame:
     )
 
 
-def reject_rows(decisions: DataFrame, key: bytes) -> DataFrame:
-    rejected = decisions.where(~F.col("accepted"))
-    return rejected.select("lead_id", "form_variant", "received_at", "errors", *pseudonym_codes(key))
+def coded(decisions: DataFrame, key: bytes) -> DataFrame:
+    """Decisions with keyed codes in place of the person fields, fit to be written."""
+    return decisions.select(*[c for c in decisions.columns if c not in PERSON_FIELDS], *pseudonym_codes(key))
+
+
+def reject_rows(decisions: DataFrame) -> DataFrame:
+    """Reject rows of coded decisions."""
+    return decisions.where(~F.col("accepted")).select("lead_id", "form_variant", "received_at", "errors", *[f"{c}_code" for c in PERSON_FIELDS])
 
 
 def run_intake(spark: SparkSession, submissions: DataFrame, store: IntakeStore, batch_id: str, key: bytes) -> DataFrame:
     """Decide every lead id of ``submissions`` and write the batch once; returns all decisions
-    (with the judged posts). Rows this same batch stored earlier do not count as already stored,
+    (with the judged posts, person fields coded). Rows this same batch stored earlier do not count as already stored,
     so a rerun returns the same decisions and writes nothing."""
-    decisions = decide(submissions, store.stored_leads(exclude_batch=batch_id)).checkpoint(eager=True)
+    decisions = coded(decide(submissions, store.stored_leads(exclude_batch=batch_id)), key).checkpoint(eager=True)
     store.leads.write_batch(merged_rows(decisions), batch_id)
-    store.rejects.write_batch(reject_rows(decisions, key), batch_id)
+    rejected_before = store.rejects.read(exclude=batch_id).select("lead_id")
+    store.rejects.write_batch(reject_rows(decisions).join(rejected_before, "lead_id", "left_anti"), batch_id)
     return decisions
 
 
@@ -114,19 +121,22 @@ def intake_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return decide(read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "leads")).select(*DECISION_COLUMNS)
 
 
-def intake_batch(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str = "submissions") -> DataFrame:
+def intake_batch(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Whole intake job over the submissions table as one batch."""
     store = _store(spark, data_dir, store_dir)
-    decisions = run_intake(spark, read_table(spark, data_dir, "submissions"), store, batch_id, session_key(spark))
+    posts = read_table(spark, data_dir, "submissions")
+    decisions = run_intake(spark, posts, store, batch_id or input_id(posts), session_key(spark, store_dir))
     return decisions.select(*DECISION_COLUMNS)
 
 
-def leads_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str = "submissions") -> DataFrame:
+def leads_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Leads rows inserted by this run; empty when the batch or its leads were stored before."""
     store = _store(spark, data_dir, store_dir)
+    posts = read_table(spark, data_dir, "submissions")
+    batch_id = batch_id or input_id(posts)
     if store.leads.has_batch(batch_id):
         return spark.createDataFrame([], LEADS)
-    run_intake(spark, read_table(spark, data_dir, "submissions"), store, batch_id, session_key(spark))
+    run_intake(spark, posts, store, batch_id, session_key(spark, store_dir))
     return store.leads.read([batch_id])
 
 
@@ -144,7 +154,9 @@ def lead_records(decisions: DataFrame, page_views: DataFrame, answers: DataFrame
     ips = in_time_answers(page_views, answers, bound_ms).select("view_id", F.col("ip_address").alias("_ip"))
     src = post_traffic_source(accepted).withColumnRenamed("lead_id", "_lid")
     is_h = F.col("form_variant") == "H"
-    joined = accepted.join(ips, "view_id", "left").join(src, F.col("lead_id") == F.col("_lid"), "left")
+    # posts without a page load have nothing to look up, and would all meet in one task
+    with_ip = accepted.where("view_id is not null").join(ips, "view_id", "left")
+    joined = with_ip.unionByName(accepted.where("view_id is null").withColumn("_ip", F.lit(None).cast("string"))).join(src, F.col("lead_id") == F.col("_lid"), "left")
     return joined.select(
         F.col("lead_id").alias("id"),
         js_trim(or_empty("name")).alias("name"),
@@ -199,12 +211,12 @@ def alignment(spark: SparkSession, target_columns: list[str], source_columns: li
 
 
 def align_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column decisions of lead records against the stored leads table's columns."""
-    return alignment(spark, read_table(spark, data_dir, "leads").columns)
+    """Column decisions of lead records against the columns that the stored leads files have."""
+    return alignment(spark, spark.read.parquet(table_path(data_dir, "leads")).columns)
 
 
 def lead_record_append(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str = "submissions", target_columns: list[str] | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None, target_columns: list[str] | None = None
 ) -> DataFrame:
     """Append pseudonymised records of newly accepted leads to the record folder, once per lead."""
     store = _store(spark, data_dir, store_dir)
@@ -215,16 +227,18 @@ def lead_record_append(
         raise ValueError(f"lead record target lacks required columns: {failing}")
     kept = [c for c in WRITTEN_RECORD_COLUMNS if c in target]
     records_table = FolderTable(spark, store.records.path, T.StructType([f for f in RECORDS.fields if f.name in kept]))
+    posts = read_table(spark, data_dir, "submissions")
+    batch_id = batch_id or input_id(posts)
     if not records_table.has_batch(batch_id):
-        decisions = decide(read_table(spark, data_dir, "submissions"), store.stored_leads(exclude_batch=batch_id))
+        decisions = decide(posts, store.stored_leads(exclude_batch=batch_id))
         new = decisions.where(~F.col("already_stored"))
         records = lead_records(new, read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "lookup_answers"))
-        key = session_key(spark)
-        coded = records.select(
+        key = session_key(spark, store_dir)
+        codes = records.select(
             *[c for c in records.columns if c not in PERSON_FIELDS + ("ip_address",)],
             *pseudonym_codes(key, PERSON_FIELDS + ("ip_address",), suffix=""),
         )
-        out = coded.select(*kept).join(records_table.read(exclude=batch_id).select("id"), "id", "left_anti")
+        out = codes.select(*kept).join(records_table.read(exclude=batch_id).select("id"), "id", "left_anti")
         records_table.write_batch(out, batch_id)
     return records_table.read([batch_id])
 

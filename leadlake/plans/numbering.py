@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadlake.operators import numbering as ops
 from leadlake.sources import read_table
 from leadlake.sources.numbering_store import NumberingStore
+from leadlake.sources.store import input_id
 
 COUNTER_ROW = 1
 
@@ -60,21 +61,23 @@ def apply_numbering_batch(store: NumberingStore, requests: DataFrame, batch_id:
     batch id, the counter last: the batch counts as committed only once its counter is.
     """
     if store.is_committed(batch_id):
-        return store.changes.read([batch_id])
+        return store.changes_of(batch_id)
+    seq = store.claim_next(batch_id)
     leads = store.current_leads()
     counter = store.current_counter()
     now = now or batch_time(requests)
     # one reliable copy, so the changes, results and counter written below all agree
     assigned = ops.assign(requests, leads, counter, now).checkpoint(eager=True)
     changes = ops.changed_leads(assigned, now)
-    store.changes.write_batch(changes, batch_id)
-    store.rejects.write_batch(ops.unmatched_requests(requests, leads), batch_id)
-    store.results.write_batch(assigned.select("request_id", "lead_id", "found", "client_copy_number", "client_copy_assigned_at", "next_number"), batch_id)
-    store.commit_counter(ops.counter_after(assigned, counter), batch_id)
-    return store.changes.read([batch_id])
+    # what a lost run left counts for nothing until the counter is written, so a retry replaces it
+    store.changes.write_batch(changes.withColumn("seq", F.lit(seq).cast("long")), batch_id, replace=True)
+    store.rejects.write_batch(ops.unmatched_requests(requests, leads), batch_id, replace=True)
+    store.results.write_batch(assigned.select("request_id", "lead_id", "found", "client_copy_number", "client_copy_assigned_at", "next_number"), batch_id, replace=True)
+    store.commit_counter(ops.counter_after(assigned, counter), batch_id, seq)
+    return store.changes_of(batch_id)
 
 
-def lead_numbering(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str = "requests", now=None) -> DataFrame:
+def lead_numbering(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None, now=None) -> DataFrame:
     """Whole numbering job over the number_requests table as one batch; a rerun returns the stored rows."""
     from leadlake.session import new_work_dir
 
@@ -84,11 +87,12 @@ def lead_numbering(spark: SparkSession, data_dir: str, store_dir: str | None = N
         read_table(spark, data_dir, "leads"),
         stored_counter(read_table(spark, data_dir, "site_settings")),
     )
-    return apply_numbering_batch(store, read_table(spark, data_dir, "number_requests"), batch_id, now)
+    requests = read_table(spark, data_dir, "number_requests")
+    return apply_numbering_batch(store, requests, batch_id or input_id(requests), now)
 
 
 
-def intake_then_number(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str = "batch", now=None) -> DataFrame:
+def intake_then_number(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None, now=None) -> DataFrame:
     """Merge accepted posts into the stored leads first, then number the requests against them,
     so requests for fresh H posts find their lead. One row per request."""
     from leadlake.functions.crypto import session_key
@@ -97,12 +101,45 @@ def intake_then_number(spark: SparkSession, data_dir: str, store_dir: str | None
 
     root = store_dir or new_work_dir(spark, "intake-then-number")
     intake_store = IntakeStore(spark, f"{root}/intake", read_table(spark, data_dir, "leads"))
-    run_intake(spark, read_table(spark, data_dir, "submissions"), intake_store, batch_id, session_key(spark))
+    posts, requests = read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "number_requests")
+    run_intake(spark, posts, intake_store, batch_id or input_id(posts), session_key(spark, store_dir))
     store = NumberingStore(spark, f"{root}/numbering", intake_store.stored_leads(), stored_counter(read_table(spark, data_dir, "site_settings")))
-    apply_numbering_batch(store, read_table(spark, data_dir, "number_requests"), batch_id, now)
+    batch_id = batch_id or f"{input_id(posts)}-{input_id(requests)}"
+    apply_numbering_batch(store, requests, batch_id, now)
     return store.results.read([batch_id])
 
 
+def numbering_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """H leads whose number is shared, out of range or incomplete, with all their faults.
+
+    A number is out of range below 1, and from the counter on, where it could be handed out again.
+    """
+    counter = max(stored_counter(read_table(spark, data_dir, "site_settings")) or 1, 1)
+    leads = ops.h_leads(read_table(spark, data_dir, "leads"))
+    number, group, time = (F.col(c) for c in ("_stored_number", "_stored_group", "_stored_assigned_at"))
+    shared = leads.where(number.isNotNull()).groupBy("_stored_number").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    checks = {
+        "shared": F.col("_n").isNotNull(),
+        "out_of_range": (number < 1) | (number >= counter),
+        "no_group": number.isNotNull() & group.isNull(),
+        "no_time": number.isNotNull() & time.isNull(),
+        "no_number": number.isNull() & (group.isNotNull() | time.isNotNull()),
+    }
+    faults = F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in checks.items()]))
+    return leads.join(shared, "_stored_number", "left").select(F.col("lead_id").alias("id"), number.alias("client_copy_number"), faults.alias("faults")).where(F.size("faults") > 0)
+
+
+NUMBERING_AUDIT_SQL = """WITH c AS (SELECT greatest(coalesce((SELECT client_copy_next_number_h FROM site_settings WHERE settings_id = 1), 1), 1) AS next),
+h AS (SELECT *, count(*) OVER (PARTITION BY client_copy_number) AS n FROM leads WHERE upper(coalesce(landing_variant, '')) = 'H'),
+f AS (SELECT id, client_copy_number, list_filter([
+    CASE WHEN client_copy_number IS NOT NULL AND n > 1 THEN 'shared' END,
+    CASE WHEN client_copy_number < 1 OR client_copy_number >= next THEN 'out_of_range' END,
+    CASE WHEN client_copy_number IS NOT NULL AND client_copy_group IS NULL THEN 'no_group' END,
+    CASE WHEN client_copy_number IS NOT NULL AND client_copy_assigned_at IS NULL THEN 'no_time' END,
+    CASE WHEN client_copy_number IS NULL AND (client_copy_group IS NOT NULL OR client_copy_assigned_at IS NOT NULL) THEN 'no_number' END],
+    lambda x: x IS NOT NULL) AS faults FROM h CROSS JOIN c)
+SELECT * FROM f WHERE len(faults) > 0"""
+
 # Statements of the results above in DuckDB SQL, over the raw tables as views (used by tests).
 # The batch time is the latest request time, as the jobs take it by default.
 VARIANT_FILTER_SQL = """SELECT r.request_id, r.lead_id, r.requested_at, 'H lead not found' AS reason FROM number_requests r

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from leadlake.functions import rules
 from leadlake.operators import settings as ops
-from leadlake.operators.broadcast import bounded_broadcast
 from leadlake.operators.posts import judged_posts
 from leadlake.plans.sql_parts import blank, trim
+from leadlake.session import new_work_dir
 from leadlake.sources import read_table, table_path
 
 # Columns a page asks for, in order, with their types; a stored table may lack some.
@@ -60,12 +60,16 @@ def widen_settings(stored: DataFrame) -> DataFrame:
     return out
 
 
+def stored_version(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """``table`` written as a new version, to ``out_dir`` or a new folder, and read from there."""
+    path = out_dir or new_work_dir(spark, name)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def add_columns_with_default(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The settings table brought to the H schema; written to ``out_dir`` as the new version."""
-    widened = widen_settings(read_settings_as_stored(spark, data_dir))
-    if out_dir:
-        widened.write.mode("overwrite").parquet(out_dir)
-        widened = spark.read.parquet(out_dir)
+    widened = stored_version(spark, widen_settings(read_settings_as_stored(spark, data_dir)), "site_settings", out_dir)
     return widened.select("settings_id", "h_line_url", F.col("client_copy_next_number_h").cast("int"))
 
 
@@ -80,11 +84,8 @@ def backfill(settings: DataFrame, row_id: int = 1) -> DataFrame:
 
 
 def settings_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfilled settings; written to ``out_dir`` when given. A second run changes nothing."""
-    filled = backfill(widen_settings(read_settings_as_stored(spark, data_dir)))
-    if out_dir:
-        filled.write.mode("overwrite").parquet(out_dir)
-        filled = spark.read.parquet(out_dir)
+    """Backfilled settings, written as a new version. A second run changes nothing."""
+    filled = stored_version(spark, backfill(widen_settings(read_settings_as_stored(spark, data_dir))), "site_settings", out_dir)
     return filled.select("settings_id", "h_line_url", "client_copy_next_number_h")
 
 
@@ -108,21 +109,17 @@ def destination_default(spark: SparkSession, data_dir: str, defaults=rules.DEFAU
 
 
 def site_config_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resolved configuration per settings row and variant; written to ``out_dir`` when given."""
-    config = ops.site_config(_settings(spark, data_dir))
-    if out_dir:
-        config.write.mode("overwrite").parquet(out_dir)
-        config = spark.read.parquet(out_dir)
+    """Resolved configuration per settings row and variant, written as a new version."""
+    config = stored_version(spark, ops.site_config(_settings(spark, data_dir)), "site_config", out_dir)
     return config.select("settings_id", "variant", "url", "label", "destinations", "used_default")
 
 
-def join_settings(posts: DataFrame, settings: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
+def join_settings(posts: DataFrame, settings: DataFrame) -> DataFrame:
     """Each post with the resolved settings of (site_id, variant), or the defaults; no post dropped.
 
-    The configuration has two rows per settings row; it is broadcast only after its row count is
-    checked against ``max_broadcast_rows``, else the join shuffles.
+    The configuration has two rows per settings row, so the join is planned by its size at run time.
     """
-    config = bounded_broadcast(ops.site_config(settings).withColumnRenamed("settings_id", "site_id"), max_broadcast_rows)
+    config = ops.site_config(settings).withColumnRenamed("settings_id", "site_id")
     variant = F.when(F.col("form_variant") == "H", F.lit("H")).otherwise(F.lit("C"))
     joined = posts.withColumn("variant", variant).join(config, ["site_id", "variant"], "left")
     defaults = F.array(*[F.lit(d) for d in rules.DEFAULT_DESTINATIONS])

@@ -8,6 +8,7 @@ of the latest committed batch, or the stored settings value before any batch.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,7 @@ REJECTS = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+VERSIONED_CHANGES = T.StructType([*CHANGES.fields, T.StructField("seq", T.LongType())])
 RESULTS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -58,7 +60,7 @@ class NumberingStore:
         self.path = path.rstrip("/")
         self.base_leads = base_leads
         self.base_counter = base_counter
-        self.changes = FolderTable(spark, f"{self.path}/lead_changes", CHANGES)
+        self.changes = FolderTable(spark, f"{self.path}/lead_changes", VERSIONED_CHANGES)
         self.rejects = FolderTable(spark, f"{self.path}/rejects", REJECTS)
         self.results = FolderTable(spark, f"{self.path}/results", RESULTS)
         self.counter = FolderTable(spark, f"{self.path}/counter", COUNTER)
@@ -69,15 +71,39 @@ class NumberingStore:
     def is_committed(self, batch_id: str) -> bool:
         return self.counter.has_batch(batch_id)
 
-    def _counter_rows(self) -> list:
-        return self.counter.read().orderBy("seq").collect() if self.committed() else []
-
     def current_counter(self):
-        rows = self._counter_rows()
-        return rows[-1]["counter_after"] if rows else self.base_counter
+        last = self.counter.read().orderBy(F.desc("seq")).first() if self.committed() else None
+        return last["counter_after"] if last else self.base_counter
+
+    def claim_next(self, batch_id: str) -> int:
+        """The sequence number of the next counter version, for this batch alone.
 
-    def commit_counter(self, counter_row: DataFrame, batch_id: str) -> None:
+        The claim is a file that is created only if it is absent. Another batch that wants the same version fails and
+        may run again once the first is committed; a retry of the batch that was lost finds its own claim.
+        """
         seq = len(self.committed()) + 1
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/claims/{seq:012d}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            claim = fs.create(path, False)
+        except Py4JJavaError:
+            if not fs.exists(path):
+                raise
+            claim = fs.open(path)
+            owner = jvm.org.apache.commons.io.IOUtils.toString(claim, "UTF-8")
+            claim.close()
+            if owner != batch_id:
+                raise RuntimeError(f"batch {owner!r} is handing out numbers; run {batch_id!r} again after it") from None
+        else:
+            claim.write(batch_id.encode())
+            claim.close()
+        return seq
+
+    def changes_of(self, batch_id: str) -> DataFrame:
+        return self.changes.read([batch_id]).drop("seq")
+
+    def commit_counter(self, counter_row: DataFrame, batch_id: str, seq: int) -> None:
         row = counter_row.withColumn("seq", F.lit(seq).cast("long")).withColumn("batch_id", F.lit(batch_id))
         self.counter.write_batch(row, batch_id)
 
@@ -86,11 +112,7 @@ class NumberingStore:
         batches = self.committed()
         if not batches:
             return self.base_leads
-        # one row per committed batch: the version order of the batches
-        versions = self.counter.read(batches).select("batch_id", F.col("seq").alias("_v"))
-        changes = self.changes.read(batches).withColumn("batch_id", F.regexp_extract(F.input_file_name(), "batch=([^/]+)/", 1))
-        changes = changes.join(F.broadcast(versions), "batch_id")
-        latest = changes.groupBy("id").agg(F.max_by(F.struct(*[c for c in CHANGES.fieldNames() if c != "id"]), "_v").alias("_c"))
+        latest = self.changes.read(batches).groupBy("id").agg(F.max_by(F.struct(*[c for c in CHANGES.fieldNames() if c != "id"]), "seq").alias("_c"))
         over = self.base_leads.join(latest, "id", "left")
         cols = []
         for c in self.base_leads.columns:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BATCH_DIR = re.compile(r"^batch=(.+)$")
@@ -23,6 +24,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def input_id(rows: DataFrame) -> str:
+    """A batch id that equal inputs share and a grown or changed input does not: its row count and a sum of row hashes."""
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{found.n}-{int(found.h or 0) % (1 << 64):016x}"
+
+
 class FolderTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
@@ -54,9 +61,12 @@ class FolderTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[self.batch_path(b) for b in ids])
 
-    def write_batch(self, df: DataFrame, batch_id: str) -> bool:
-        """Write ``df`` as batch ``batch_id`` unless it is already committed; True if written."""
-        if self.has_batch(batch_id):
+    def write_batch(self, df: DataFrame, batch_id: str, replace: bool = False) -> bool:
+        """Write ``df`` as batch ``batch_id`` unless it is already committed; True if written.
+
+        ``replace`` writes it anyway, for a table whose batches count only once another one has them too.
+        """
+        if self.has_batch(batch_id) and not replace:
             return False
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.batch_path(batch_id))
         return True

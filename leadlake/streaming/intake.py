@@ -16,15 +16,15 @@ from pyspark.sql import types as T
 from leadlake.functions.crypto import session_key
 from leadlake.operators.posts import decide
 from leadlake.plans.events import OUTBOX, fanout, outbox_rows
-from leadlake.plans.intake import DECISION_COLUMNS, IntakeStore, merged_rows, reject_rows
-from leadlake.schemas import SUBMISSIONS
+from leadlake.plans.intake import DECISION_COLUMNS, IntakeStore, coded, merged_rows, reject_rows
 from leadlake.sources import read_stream
 from leadlake.sources.store import FolderTable
 from leadlake.streaming.common import run_to_end
 
 DECISIONS = T.StructType(
-    [f for f in SUBMISSIONS.fields]
-    + [
+    [
+        T.StructField("lead_id", T.StringType()),
+        T.StructField("form_variant", T.StringType()),
         T.StructField("accepted", T.BooleanType()),
         T.StructField("already_stored", T.BooleanType()),
         T.StructField("errors", T.ArrayType(T.StringType())),
@@ -46,9 +46,9 @@ def handle_batch(store: StreamIntakeStore, batch: DataFrame, batch_id: str, key:
     if not store.decisions.has_batch(batch_id):
         decided_before = store.decisions.read(exclude=batch_id).select("lead_id")
         fresh = batch.join(decided_before, "lead_id", "left_anti")
-        decisions = decide(fresh, store.stored_leads(exclude_batch=batch_id)).checkpoint(eager=True)
+        decisions = coded(decide(fresh, store.stored_leads(exclude_batch=batch_id)), key).checkpoint(eager=True)
         store.leads.write_batch(merged_rows(decisions), batch_id)
-        store.rejects.write_batch(reject_rows(decisions, key), batch_id)
+        store.rejects.write_batch(reject_rows(decisions), batch_id)
         if settings is not None:
             events = fanout(decisions.where(F.col("accepted") & ~F.col("already_stored")), settings)
             store.outbox.write_batch(outbox_rows(events), batch_id)

@@ -83,7 +83,9 @@ def start_timed_enrichment(spark: SparkSession, source_dir: str, out_dir: str, b
         "view_id", F.lit("answer").alias("kind"), _micros("answered_at").alias("t_us"), "answer_id", "ip_address",
         event_time("answered_at").alias("_event_time"),
     )
-    both = loads.unionByName(answers).withWatermark("_event_time", f"{int(lateness_seconds)} seconds")
+    # a watermark for each stream: the slower one then holds back the common one, so none of its rows come late
+    lateness = f"{int(lateness_seconds)} seconds"
+    both = loads.withWatermark("_event_time", lateness).unionByName(answers.withWatermark("_event_time", lateness))
     out = both.groupBy("view_id").applyInPandasWithState(_joiner(bound_ms), OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return (
         out.writeStream.format("parquet").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")

@@ -20,6 +20,7 @@ def _root() -> str:
 def spark():
     session = build_session("local[8]", "leadlake-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("spark.leadlake.pseudonymSecret", "made-up key for tests")
     yield session
     session.stop()
 

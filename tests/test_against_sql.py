@@ -30,6 +30,7 @@ CASES = {
     "variant_filter": (numbering.variant_filter, numbering.VARIANT_FILTER_SQL),
     "assign_number": (numbering.assign_number, numbering.ASSIGN_NUMBER_SQL),
     "advance_counter": (numbering.advance_counter, numbering.ADVANCE_COUNTER_SQL),
+    "numbering_audit": (numbering.numbering_audit, numbering.NUMBERING_AUDIT_SQL),
     "settings_read": (settings.settings_read, settings.SETTINGS_READ_SQL),
     "settings_backfill": (settings.settings_backfill, settings.SETTINGS_BACKFILL_SQL),
     "contact_link": (settings.contact_link, settings.CONTACT_LINK_SQL),

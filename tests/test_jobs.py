@@ -1,6 +1,5 @@
 """Laws of the writing jobs and streams: reruns write nothing twice, restarts resume, streams equal batches."""
 
-import os
 import shutil
 import tempfile
 
@@ -170,7 +169,3 @@ def test_duplicate_groups_on_made_up_posts(spark):
     spark.createDataFrame(rows, SUBMISSIONS).write.parquet(f"{feed}/submissions.parquet")
     got = {r["lead_id"]: (r["group_id"], r["group_size"]) for r in analytics.duplicate_applicant_groups(spark, feed).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3)}
-
-
-def test_scratch_is_fresh():
-    assert os.path.isdir(scratch())
