@@ -69,16 +69,6 @@ def post_errors() -> Column:
     )
 
 
-def form_blocked() -> Column:
-    """Warning answer blocked by the post's own form rule (C: one exact answer; H: the vocabulary)."""
-    form = F.col("form_variant")
-    return (
-        F.when(form == "C", or_empty("q2_bank_status") == rules.C_BLOCKED_ANSWER)
-        .when(form == "H", is_blocked_answer("q2_bank_status"))
-        .otherwise(F.lit(False))
-    )
-
-
 def with_decision(posts: DataFrame) -> DataFrame:
     """Add errors and accepted to judged posts."""
     return posts.withColumn("errors", post_errors()).withColumn("accepted", F.size("errors") == 0)

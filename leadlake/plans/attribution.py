@@ -104,7 +104,9 @@ def timed_enrichment(spark: SparkSession, data_dir: str, bound_ms: int = rules.L
 def post_metadata(posts: DataFrame, enriched: DataFrame) -> DataFrame:
     """Client metadata of judged posts: in-time address of the post's page load, device and browser class."""
     ip = enriched.select("view_id", "ip_address")
-    return posts.join(ip, "view_id", "left").select(
+    # posts without a page load have nothing to look up, and would all meet in one task
+    found = posts.where("view_id is not null").join(ip, "view_id", "left")
+    return found.unionByName(posts.where("view_id is null").withColumn("ip_address", F.lit(None).cast("string"))).select(
         "lead_id",
         F.coalesce("ip_address", F.lit("")).alias("ip_address"),
         device_class("user_agent").alias("device_type"),

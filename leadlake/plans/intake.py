@@ -8,6 +8,8 @@ against are the base leads table plus every committed ``leads`` batch of the sto
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -243,5 +245,32 @@ def lead_record_append(
     return records_table.read([batch_id])
 
 
+def lead_record_append_target(spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Append records of newly accepted leads to the existing record table, in the columns that its files have.
+
+    Optional columns that the table lacks are dropped and logged; if it lacks any other, the run fails before it
+    writes. Leads with a record, in the table or appended before, get no second one. The table itself stays as it is:
+    new records go to batches beside it.
+    """
+    existing = spark.read.parquet(table_path(data_dir, "lead_records"))
+    lacking = {(r.action, r.column_name) for r in alignment(spark, existing.columns).where("action != 'keep'").collect()}
+    failing, dropped = (sorted(c for action, c in lacking if action == kind) for kind in ("fail", "drop"))
+    if failing:
+        raise ValueError(f"lead record target lacks required columns: {failing}")
+    logging.getLogger(__name__).info("columns that the record table lacks: %s", dropped)
+    columns = [c for c in existing.columns if c in RECORD_COLUMNS]
+    appended = FolderTable(spark, f"{store_dir or new_work_dir(spark, 'lead-records')}/lead_records", T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    posts = read_table(spark, data_dir, "submissions")
+    batch_id = batch_id or input_id(posts)
+    if not appended.has_batch(batch_id):
+        new = decide(posts, read_table(spark, data_dir, "leads")).where("not already_stored")
+        records = lead_records(new, read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "lookup_answers"))
+        secret = PERSON_FIELDS + ("ip_address",)
+        codes = records.select(*[c for c in records.columns if c not in secret], *pseudonym_codes(session_key(spark, store_dir), secret, suffix=""))
+        known = existing.select("id").unionByName(appended.read(exclude=batch_id).select("id"))
+        appended.write_batch(codes.select(*columns).join(known, "id", "left_anti"), batch_id)
+    return appended.read([batch_id])
+
+
 # Statement of the intake decisions in DuckDB SQL, over the raw tables as views (used by tests).
 INTAKE_DECISIONS_SQL = f"WITH {JUDGED}, {DECIDED} SELECT lead_id, form_variant, accepted, already_stored, n_rows, errors FROM decided"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions.classify import amount_in_domain, answer_status, browser_class, device_class, is_blocked_answer, is_clear_answer
 from leadlake.functions.text import js_trim, or_empty
-from leadlake.operators.posts import cleaned_fields, form_blocked, judged_posts, with_decision
+from leadlake.operators.posts import cleaned_fields, judged_posts, with_decision
 from leadlake.plans.sql_parts import AMOUNTS, BROWSER, C_ERRORS, DEVICE, H_BLOCKED, H_CLEAR, H_ERRORS, JUDGED, blank, trim
 from leadlake.sources import read_table
 
@@ -73,10 +73,13 @@ def browser_class_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_rows(posts: DataFrame) -> DataFrame:
-    """One row per error of each rejected post, with its 1-based rule order and the form message code."""
+    """One row per error of each rejected post, with its 1-based rule order and the form message code.
+
+    The message follows from the post's own errors; a wrong amount comes before a blocked answer.
+    """
     decided = with_decision(posts).where(~F.col("accepted"))
-    form_code = (
-        F.when(~amount_in_domain("q3_amount_needed"), F.lit("amount")).when(form_blocked(), F.lit("blocked"))
+    form_code = F.when(F.array_contains("errors", "amount:invalid"), F.lit("amount")).when(
+        F.array_contains("errors", "warning_account:blocked"), F.lit("blocked")
     )
     exploded = decided.select("lead_id", "form_variant", form_code.alias("form_code"), F.posexplode("errors").alias("pos", "error"))
     return exploded.select(
@@ -141,9 +144,8 @@ FROM judged WHERE form_variant = 'H'"""
 DEVICE_CLASS_SQL = f"WITH {JUDGED} SELECT lead_id, {DEVICE} AS device_type FROM judged"
 BROWSER_CLASS_SQL = f"WITH {JUDGED} SELECT lead_id, {BROWSER} AS browser_name FROM judged"
 _ERRS = f"CASE form_variant WHEN 'C' THEN {C_ERRORS} WHEN 'H' THEN {H_ERRORS} ELSE ['form_variant:invalid'] END"
-_FORM_BLOCKED = f"CASE form_variant WHEN 'C' THEN {blank('q2_bank_status')} = '警示戶' WHEN 'H' THEN {H_BLOCKED} ELSE false END"
 REJECT_REPORT_SQL = f"""WITH {JUDGED}, e AS (SELECT *, {_ERRS} AS errors FROM judged)
 SELECT lead_id, form_variant, split_part(err, ':', 1) AS field, split_part(err, ':', 2) AS code, CAST(pos AS INTEGER) AS rule_order,
-  CASE WHEN NOT coalesce(q3_amount_needed IN {AMOUNTS}, false) THEN 'amount' WHEN {_FORM_BLOCKED} THEN 'blocked' END AS form_code
+  CASE WHEN list_contains(errors, 'amount:invalid') THEN 'amount' WHEN list_contains(errors, 'warning_account:blocked') THEN 'blocked' END AS form_code
 FROM (SELECT *, unnest(errors) AS err, unnest(generate_series(1, len(errors))) AS pos FROM e WHERE len(errors) > 0)"""
 REJECT_COUNTS_BY_FIELD_SQL = f"""SELECT form_variant, field, code, count(DISTINCT lead_id) AS posts FROM ({REJECT_REPORT_SQL}) GROUP BY ALL"""

@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from leadlake.operators.asof import asof_last
 from leadlake.operators.components import connected_groups

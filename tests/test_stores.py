@@ -160,3 +160,18 @@ def test_clicks_reach_the_rows_of_fresh_leads(spark, data):
     want = read_table(spark, data, "chat_clicks").select(F.col("lead_id").alias("id")).distinct().join(fresh, "id", "left_semi")
     assert want.count() > 0
     assert rows_of(clicked.join(fresh, "id", "left_semi").select("id")) == rows_of(want)
+
+
+def test_records_are_appended_in_the_columns_of_an_older_table(spark, data, tmp_path):
+    old = spark.read.parquet(f"{data}/lead_records.parquet")
+    added = intake.lead_record_append_target(spark, data, str(tmp_path / "store"))
+    accepted = intake.intake_decisions(spark, data).where("accepted and not already_stored").select(F.col("lead_id").alias("id"))
+    assert added.columns == old.columns
+    assert added.count() and rows_of(added.select("id")) == rows_of(accepted.join(old, "id", "left_anti"))
+    plain = intake.payload_project(spark, data).select("id", "q3_amount_needed", "source_url", "city", "user_agent")
+    assert rows_of(added.select(*plain.columns)) == rows_of(plain.join(added.select("id"), "id", "left_semi"))
+    assert not clear_values(spark, data) & written_values(spark, tmp_path / "store")
+    assert intake.lead_record_append_target(spark, data, str(tmp_path / "store"), "another run").count() == 0
+    with pytest.raises(ValueError, match="q2_bank_status"):
+        intake.lead_record_append_target(spark, copied_tables(data, tmp_path / "t", lead_records=old.drop("q2_bank_status")), str(tmp_path / "new"))
+    assert not os.path.exists(tmp_path / "new")
