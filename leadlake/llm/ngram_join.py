@@ -109,15 +109,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     n_links counts the other documents whose five-word shingles have a Jaccard similarity of at least threshold with
     its own, copies included; class_id is the smallest id that it reaches over such links, its own if it has none.
-    Texts of fewer than five words match equal ones only; null and wordless texts link with nothing. Ids must be unique.
+    Texts of fewer than five words match equal ones only; null and wordless texts link with nothing.
+    A row that repeats an id is the same document: it counts once and gets the same result.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    signed = signatures(rows, prefix_depth(threshold)).checkpoint()
+    signed = signatures(rows, prefix_depth(threshold)).dropDuplicates(["id"]).checkpoint()
     copies = signed.groupBy("a", "b").agg(F.min(F.struct("id", "keys")).alias("first"), F.count(F.lit(1)).alias("copies"))
     classes = copies.select("a", "b", "copies", "first.id", "first.keys").checkpoint()
     members = meeting_cells(classes.select("id", "keys")).checkpoint()
-    payload = rows.withColumnRenamed("text", "content").join(members.select("id").distinct().join(classes.select("id", "copies"), "id"), "id")
+    payload = rows.withColumnRenamed("text", "content").join(members.select("id").distinct().join(classes.select("id", "copies"), "id"), "id").dropDuplicates(["id"])
     links, edges = count_links(members, payload, jaccard_links(threshold))
     by_class = (
         classes.drop("keys")

@@ -62,11 +62,11 @@ def similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
 
     Vectors of one label and length with a cosine of at least min_cosine are linked. n_links counts the others linked
     directly, component_id is the smallest id reachable, kept marks the vector with that id. Null and zero vectors,
-    those with null or non-finite parts and those without a label link with nothing. Ids must be unique.
+    those with null or non-finite parts and those without a label link with nothing. A row that repeats an id counts once and gets the same result.
     """
     checkpoint_root(vectors.sparkSession)
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
-    units = unit_vectors(rows).checkpoint()
+    units = unit_vectors(rows).dropDuplicates(["id"]).checkpoint()
     classes = units.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
     total = classes.count()
     cell_rows = max(CELL_ROWS, total // MAX_PIVOTS)

@@ -65,6 +65,15 @@ def test_similar_documents_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in range(len(texts)) if group[i] == i)
 
 
+def test_rows_that_repeat_an_id_count_once(spark):
+    texts = [" ".join(passage(30)), "quite another text of seven words"]
+    docs = frame(spark, [texts[0], texts[0], texts[1]])
+    got = sorted(tuple(r) for r in ngram_join.similar_documents(docs.unionAll(docs)).collect())
+    assert got == sorted(2 * [(0, 0, 1), (1, 0, 1), (2, 2, 0)])
+    points = spark.createDataFrame(2 * [(0, [1.0, 0.0], 1), (1, [1.0, 0.1], 1), (2, [0.0, 1.0], 1)], "vec_id long, embedding array<double>, label int")
+    assert sorted(tuple(r) for r in vectors.similar_vectors(points).collect()) == sorted(2 * [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
 def test_large_cells_are_cut_into_blocks_without_losing_links(spark):
     n = 60
     members = spark.createDataFrame([(7, i, i % 3 > 0) for i in range(n)], "cell long, id long, home boolean")
