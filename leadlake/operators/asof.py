@@ -38,9 +38,11 @@ def asof_last(
     right_values: Sequence[str],
     bucket_seconds: int = 3600,
     prefix: str = "",
+    left_tie: str | None = None,
 ) -> DataFrame:
     """``left`` plus ``right_values`` (named ``prefix + name``) of the last right row with equal
-    ``by`` and ``right_time <= left_time``, last by (right_time, right_tie). Nulls never match."""
+    ``by`` and ``right_time <= left_time``, last by (right_time, right_tie). Nulls never match.
+    With ``left_tie``, a right row of the same time counts only if its tie is at most the left row's."""
     by = list(by)
     left_cols = left.columns
     lkeys = [F.col(k) for k in by]
@@ -52,7 +54,9 @@ def asof_last(
     r = r.select(*lkeys, F.col(right_time).alias(_T), F.col(right_tie).alias(_TIE), rv.alias(_RV)).withColumn(
         _B, _bucket(F.col(_T), bucket_seconds)
     )
-    lft = left.select(*lkeys, F.col(left_time).alias(_T), F.struct(*[F.col(c) for c in left_cols]).alias(_LROW)).withColumn(
+    null_tie = F.lit(None).cast(r.schema[_TIE].dataType)
+    own_tie = null_tie if left_tie is None else F.col(left_tie)
+    lft = left.select(*lkeys, F.col(left_time).alias(_T), own_tie.alias(_TIE), F.struct(*[F.col(c) for c in left_cols]).alias(_LROW)).withColumn(
         _B, _bucket(F.col(_T), bucket_seconds)
     )
 
@@ -71,17 +75,16 @@ def asof_last(
     )
     # 3. one window per (key, bucket): carried row first, then rows by time, right before left on ties
     null_lrow = F.lit(None).cast(lft.schema[_LROW].dataType)
-    null_tie = F.lit(None).cast(r.schema[_TIE].dataType)
     union = (
         carried.select(*by, _B, F.lit(None).cast(r.schema[_T].dataType).alias(_T), F.lit(0).alias(_KIND), null_tie.alias(_TIE), F.col(_RV), null_lrow.alias(_LROW))
         .unionByName(r.select(*by, _B, _T, F.lit(0).alias(_KIND), _TIE, _RV, null_lrow.alias(_LROW)))
         .unionByName(
-            lft.select(*by, _B, _T, F.lit(1).alias(_KIND), null_tie.alias(_TIE), F.lit(None).cast(r.schema[_RV].dataType).alias(_RV), _LROW)
+            lft.select(*by, _B, _T, F.lit(1).alias(_KIND), _TIE, F.lit(None).cast(r.schema[_RV].dataType).alias(_RV), _LROW)
         )
     )
     w = (
         Window.partitionBy(*by, _B)
-        .orderBy(F.col(_T).asc_nulls_first(), F.col(_KIND), F.col(_TIE))
+        .orderBy(F.col(_T).asc_nulls_first(), *([_KIND, _TIE] if left_tie is None else [_TIE, _KIND]))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = union.withColumn("_match", F.last(_RV, ignorenulls=True).over(w)).where(F.col(_KIND) == 1)

@@ -4,7 +4,7 @@ enrichment and client metadata of posts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlake.functions import rules
@@ -60,6 +60,31 @@ def forward_url(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600)
     return matched.select("choice_id", F.col("load_view_id").alias("view_id"), link.alias("link"))
 
 
+def tracking_handover(spark: SparkSession, data_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Per apply-page load, which tracking parameters of the session's amount-page load before it were lost, changed
+    or added on the way. Loads without an amount page before them give no row."""
+    views = read_table(spark, data_dir, "page_views").select("view_id", "session_id", "loaded_at", "url", "page")
+    applies, index = views.where("page = 'apply'").drop("page"), views.where("page = 'index'").drop("page")
+    matched = asof_last(applies, index, ["session_id"], "loaded_at", "loaded_at", "view_id", ["view_id", "url"], bucket_seconds, "from_", left_tie="view_id")
+    both = matched.where("from_view_id is not null").select(
+        "view_id", "from_view_id", tracking_entries(query_pairs("from_url")).alias("sent"), tracking_entries(query_pairs("url")).alias("arrived")
+    )
+
+    def keys(entries: str, others: str, differ) -> Column:
+        return F.transform(F.filter(entries, lambda e: differ(e, F.col(others))), lambda e: e["param_key"])
+
+    def absent(e: Column, others: Column) -> Column:
+        return ~F.exists(others, lambda o: o["param_key"] == e["param_key"])
+
+    def other_value(e: Column, others: Column) -> Column:
+        return F.exists(others, lambda o: (o["param_key"] == e["param_key"]) & (o["param_value"] != e["param_value"]))
+
+    compared = both.select(
+        "view_id", "from_view_id", keys("sent", "arrived", absent).alias("lost"), keys("sent", "arrived", other_value).alias("changed"), keys("arrived", "sent", absent).alias("added")
+    )
+    return compared.withColumn("intact", F.size("lost") + F.size("changed") + F.size("added") == 0)
+
+
 def _saved_choice(spark: SparkSession, data_dir: str, page: str, bucket_seconds: int) -> DataFrame:
     views = read_table(spark, data_dir, "page_views").where(F.col("page") == page).select("view_id", "session_id", "loaded_at", "url")
     choices = _c_choices(spark, data_dir).select("session_id", "chosen_at", "choice_id", "amount")
@@ -138,6 +163,16 @@ SELECT * FROM (""" + " UNION ALL ".join(
     f"SELECT view_id, '{k}' AS param_key, {sql_first_value('pairs', k)} AS param_value, {i} AS key_order FROM p"
     for i, k in enumerate(TRACKING_KEYS, start=1)
 ) + ") WHERE coalesce(param_value, '') <> ''"
+TRACKING_HANDOVER_SQL = f"""WITH t AS ({TRACKING_PARAMS_SQL}),
+a AS (SELECT v.view_id, max_by(i.view_id, (i.loaded_at, i.view_id)) AS from_view_id FROM page_views v JOIN page_views i ON i.session_id = v.session_id
+      AND i.page = 'index' AND (i.loaded_at < v.loaded_at OR i.loaded_at = v.loaded_at AND i.view_id < v.view_id) WHERE v.page = 'apply' GROUP BY v.view_id),
+k AS (SELECT view_id, param_key, key_order, max(sent) AS sent, max(arrived) AS arrived FROM (
+      SELECT a.view_id, param_key, key_order, param_value AS sent, NULL AS arrived FROM a JOIN t ON t.view_id = a.from_view_id UNION ALL
+      SELECT a.view_id, param_key, key_order, NULL, param_value FROM a JOIN t ON t.view_id = a.view_id) GROUP BY ALL),
+d AS (SELECT view_id, list(param_key ORDER BY key_order) FILTER (WHERE arrived IS NULL) AS lost,
+      list(param_key ORDER BY key_order) FILTER (WHERE sent <> arrived) AS changed, list(param_key ORDER BY key_order) FILTER (WHERE sent IS NULL) AS added FROM k GROUP BY view_id)
+SELECT view_id, from_view_id, coalesce(lost, []) AS lost, coalesce(changed, []) AS changed, coalesce(added, []) AS added,
+  coalesce(lost, changed, added) IS NULL AS intact FROM a LEFT JOIN d USING (view_id)"""
 TRAFFIC_SOURCE_SQL = f"WITH {JUDGED}, p AS (SELECT lead_id, {sql_query_pairs('source_url')} AS pairs FROM judged) SELECT lead_id, {sql_traffic_source('pairs')} AS traffic_source FROM p"
 BACK_URL_SQL = f"""WITH p AS (SELECT view_id, {sql_query_pairs('url')} AS pairs FROM page_views WHERE page IN ('apply', 'h')), k AS (SELECT view_id, coalesce({_KEPT_ENCODED}, '') AS kept FROM p)
 SELECT view_id, CASE WHEN kept = '' THEN 'index.html' ELSE 'index.html?' || kept END AS link FROM k"""

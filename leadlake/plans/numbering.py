@@ -144,7 +144,7 @@ SELECT * FROM f WHERE len(faults) > 0"""
 # The batch time is the latest request time, as the jobs take it by default.
 VARIANT_FILTER_SQL = """SELECT r.request_id, r.lead_id, r.requested_at, 'H lead not found' AS reason FROM number_requests r
 WHERE NOT EXISTS (SELECT 1 FROM leads l WHERE l.id = r.lead_id AND upper(coalesce(l.landing_variant, '')) = 'H')"""
-_ASSIGNED = """c AS (SELECT (SELECT client_copy_next_number_h FROM site_settings WHERE settings_id = 1) AS raw_counter,
+NUMBERED = """c AS (SELECT (SELECT client_copy_next_number_h FROM site_settings WHERE settings_id = 1) AS raw_counter,
                   greatest(coalesce((SELECT client_copy_next_number_h FROM site_settings WHERE settings_id = 1), 1), 1) AS base,
                   (SELECT max(requested_at) FROM number_requests) AS now),
 r AS (SELECT r.*, l.id IS NOT NULL AS found, l.client_copy_number AS stored, l.client_copy_assigned_at AS stored_at
@@ -153,13 +153,13 @@ f AS (SELECT *, found AND stored IS NULL
               AND row_number() OVER (PARTITION BY lead_id, (found AND stored IS NULL) ORDER BY requested_at, request_id) = 1 AS is_new FROM r),
 k AS (SELECT *, sum(CASE WHEN is_new THEN 1 ELSE 0 END) OVER (ORDER BY requested_at, request_id ROWS UNBOUNDED PRECEDING) AS handed FROM f),
 n AS (SELECT lead_id, handed AS rank_new FROM k WHERE is_new)"""
-ASSIGN_NUMBER_SQL = f"""WITH {_ASSIGNED}
+ASSIGN_NUMBER_SQL = f"""WITH {NUMBERED}
 SELECT k.request_id, k.lead_id, k.found,
   CASE WHEN k.found THEN coalesce(k.stored, CAST(c.base + n.rank_new - 1 AS INTEGER)) END AS client_copy_number,
   CASE WHEN k.found AND k.stored IS NOT NULL THEN k.stored_at WHEN k.found THEN c.now END AS client_copy_assigned_at,
   CASE WHEN k.found THEN CASE WHEN k.handed > 0 THEN CAST(c.base + k.handed AS INTEGER) ELSE c.raw_counter END END AS next_number
 FROM k CROSS JOIN c LEFT JOIN n ON n.lead_id = k.lead_id AND k.found AND k.stored IS NULL"""
-ADVANCE_COUNTER_SQL = f"""WITH {_ASSIGNED}
+ADVANCE_COUNTER_SQL = f"""WITH {NUMBERED}
 SELECT c.raw_counter AS counter_before, count(*) FILTER (WHERE k.is_new) AS new_numbers,
   CASE WHEN count(*) FILTER (WHERE k.is_new) > 0 THEN CAST(c.base + count(*) FILTER (WHERE k.is_new) AS INTEGER) ELSE c.raw_counter END AS counter_after
 FROM c LEFT JOIN k ON true GROUP BY c.raw_counter, c.base"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from leadlake.plans import analytics, attribution, events, intake, numbering, posts, settings
+from leadlake.plans import analytics, attribution, daily, events, intake, numbering, posts, retention, settings
 from tests.conftest import duck_for, duck_rows, rows_of, table_dir
 
 CASES = {
@@ -39,6 +39,10 @@ CASES = {
     "device_browser_mix": (analytics.device_browser_mix, analytics.DEVICE_BROWSER_MIX_SQL),
     "session_journey": (analytics.session_journey, analytics.SESSION_JOURNEY_SQL),
     "funnel_by_source": (analytics.funnel_by_source, analytics.FUNNEL_BY_SOURCE_SQL),
+    "tracking_handover": (attribution.tracking_handover, attribution.TRACKING_HANDOVER_SQL),
+    "purge_old_person_data": (retention.purge_old_person_data, retention.PURGED_POSTS_SQL),
+    "intake_by_day": (daily.intake_by_day, daily.INTAKE_BY_DAY_SQL),
+    "leads_refresh": (daily.leads_refresh, daily.LEADS_REFRESH_SQL),
     "intake_batch": (intake.intake_batch, intake.INTAKE_DECISIONS_SQL),
 }
 

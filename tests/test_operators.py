@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 
 from leadlake.operators.asof import asof_last
 from leadlake.operators.components import connected_groups
@@ -68,3 +69,13 @@ def test_connected_groups_match_union_find(spark):
         groups.setdefault(find(n), []).append(n)
     want = {n: (min(ms), len(ms)) for ms in groups.values() for n in ms}
     assert got == want
+
+
+def test_asof_compares_ties_of_equal_times(spark):
+    rows = spark.createDataFrame([(1, 1, "2026-01-01 10:00:00"), (2, 1, "2026-01-01 10:00:00"), (3, 1, "2026-01-01 09:00:00")], "id long, k int, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+
+    def found(**options):
+        return {r.id: r.r_id for r in asof_last(rows, rows.where("id != 1"), ["k"], "t", "t", "id", ["id"], prefix="r_", **options).collect()}
+
+    assert found() == {1: 2, 2: 2, 3: 3}
+    assert found(left_tie="id") == {1: 3, 2: 2, 3: 3}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlake.functions import crypto
-from leadlake.plans import attribution, events, intake, numbering, settings
+from leadlake.plans import attribution, daily, events, intake, numbering, retention, settings
 from leadlake.sources import read_table
 from leadlake.sources.store import FolderTable
 from leadlake.streaming.intake import run_intake_stream
@@ -175,3 +175,51 @@ def test_records_are_appended_in_the_columns_of_an_older_table(spark, data, tmp_
     with pytest.raises(ValueError, match="q2_bank_status"):
         intake.lead_record_append_target(spark, copied_tables(data, tmp_path / "t", lead_records=old.drop("q2_bank_status")), str(tmp_path / "new"))
     assert not os.path.exists(tmp_path / "new")
+
+
+def test_days_loaded_in_parts_equal_one_load(spark, data, tmp_path, monkeypatch):
+    early = copied_tables(data, tmp_path / "early", submissions=read_table(spark, data, "submissions").where("received_at < '2026-02-10'"))
+    want, store, write = rows_of(daily.intake_by_day(spark, data)), str(tmp_path / "store"), FolderTable.write_batch
+    first = rows_of(daily.intake_by_day(spark, early, store))
+    assert first == [r for r in want if str(r[0]) < "2026-02-10"] and first
+
+    def failing(self, df, batch_id, replace=False):
+        if self.path.endswith("days"):
+            raise OSError("made-up loss of the job")
+        return write(self, df, batch_id, replace)
+
+    monkeypatch.setattr(FolderTable, "write_batch", failing)
+    with pytest.raises(OSError):
+        daily.intake_by_day(spark, data, store)
+    monkeypatch.setattr(FolderTable, "write_batch", write)
+    assert rows_of(daily.intake_by_day(spark, data, store)) == want == rows_of(daily.intake_by_day(spark, data, store))
+    leads = read_table(spark, data, "leads")
+    stored = daily.DailyStore(spark, store, leads).stored_leads()
+    assert rows_of(stored) == rows_of(leads.unionByName(intake.leads_merge(spark, data)))
+    assert not clear_values(spark, data) & written_values(spark, store)
+
+
+def test_refreshed_leads_keep_numbers_when_tables_grow(spark, data, tmp_path):
+    names = {"submissions": "lead_id", "number_requests": "lead_id", "chat_clicks": "lead_id"}
+    before = copied_tables(data, tmp_path / "before", **{n: half_of(spark, data, n, k) for n, k in names.items()})
+    store = str(tmp_path / "store")
+    first, both = daily.leads_refresh(spark, before, store), daily.leads_refresh(spark, data, store)
+    assert rows_of(daily.leads_refresh(spark, data, store)) == rows_of(both)
+    unnumbered = [c for c in both.columns if not c.startswith("client_copy_") and c != "updated_at"]
+    assert rows_of(both.select(*unnumbered)) == rows_of(daily.leads_refresh(spark, data).select(*unnumbered))
+    kept = first.where("client_copy_number is not null").select("id", "client_copy_number")
+    assert kept.count() and rows_of(kept.join(both, ["id", "client_copy_number"], "left_anti")) == []
+    fresh = both.join(read_table(spark, data, "leads").where("client_copy_number is not null"), "id", "left_anti").where("client_copy_number is not null")
+    counter = numbering.stored_counter(read_table(spark, data, "site_settings"))
+    assert sorted(r[0] for r in fresh.select("client_copy_number").collect()) == list(range(counter, counter + fresh.count()))
+
+
+def test_purged_values_stay_away(spark, data, tmp_path):
+    once, again, short = (str(tmp_path / n) for n in ("once", "again", "short"))
+    purged = retention.purge_old_person_data(spark, data, once)
+    assert rows_of(retention.purge_old_person_data(spark, once, again)) == rows_of(purged)
+    recent = retention.purge_old_person_data(spark, again, short, retention_days=1)
+    assert 0 < recent.where("name is not null").count() < purged.where("name is not null").count()
+    cut_off = read_table(spark, data, "submissions").agg(F.expr("max(received_at) - interval 30 days")).first()[0]
+    answers = read_table(spark, data, "lookup_answers").where("ip_address is not null")
+    assert rows_of(read_table(spark, once, "lookup_answers").where("ip_address is not null")) == rows_of(answers.where(F.col("answered_at") >= F.lit(cut_off).cast("timestamp_ntz")))
