@@ -19,13 +19,13 @@ from leadlake.schemas import SUBMISSIONS
 POST_COLUMNS = [c for c in SUBMISSIONS.fieldNames() if c != "lead_id"]
 
 
-def judged_posts(submissions: DataFrame) -> DataFrame:
-    """One row per lead_id: the judged post's columns plus n_rows, the id's row count."""
+def judged_posts(submissions: DataFrame, *more: Column) -> DataFrame:
+    """One row per lead_id: the judged post's columns plus n_rows, the id's row count, and ``more`` aggregates."""
     order_key = F.struct(
         *[part for c in POST_COLUMNS for part in (F.col(c).isNull().alias(f"{c}__isnull"), F.col(c))]
     )
-    first = submissions.groupBy("lead_id").agg(F.min(order_key).alias("_first"), F.count(F.lit(1)).alias("n_rows"))
-    return first.select("lead_id", *[F.col("_first")[c].alias(c) for c in POST_COLUMNS], "n_rows")
+    first = submissions.groupBy("lead_id").agg(F.min(order_key).alias("_first"), F.count(F.lit(1)).alias("n_rows"), *more)
+    return first.select("lead_id", *[F.col("_first")[c].alias(c) for c in POST_COLUMNS], *first.columns[2:])
 
 
 def _errors(*checks: tuple[Column, str]) -> Column:
@@ -74,11 +74,11 @@ def with_decision(posts: DataFrame) -> DataFrame:
     return posts.withColumn("errors", post_errors()).withColumn("accepted", F.size("errors") == 0)
 
 
-def decide(submissions: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per lead id: form_variant, accepted, already_stored, n_rows, errors, plus the judged post."""
+def decide(submissions: DataFrame, leads: DataFrame, *more: Column) -> DataFrame:
+    """Per lead id: form_variant, accepted, already_stored, n_rows, errors, plus the judged post and ``more`` aggregates."""
     stored = leads.select(F.col("id").alias("lead_id")).distinct().withColumn("already_stored", F.lit(True))
     return (
-        with_decision(judged_posts(submissions))
+        with_decision(judged_posts(submissions, *more))
         .join(stored, "lead_id", "left")
         .withColumn("already_stored", F.coalesce("already_stored", F.lit(False)))
     )

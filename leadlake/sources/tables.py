@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlake.schemas import TABLES
 
+BATCH_BYTES = 16 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -23,13 +25,13 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
     """Stream the files of table ``name`` in ``source_dir``.
 
     Files named ``<name>.parquet`` or ``<name>-*.parquet`` (later deliveries) are picked up as
-    they appear; each micro-batch takes at most ``max_files_per_trigger`` new files.
+    they appear; each micro-batch takes at most ``max_files_per_trigger`` new files, or else
+    new files of about ``BATCH_BYTES``, so that a full history does not come as one batch.
     """
     reader = (
         spark.readStream.schema(TABLES[name])
         .option("pathGlobFilter", f"{name}*.parquet")
         .option("recursiveFileLookup", "true")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option(*limit).parquet(source_dir)

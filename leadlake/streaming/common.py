@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -24,6 +25,16 @@ def to_millis(ntz_col: str) -> Column:
     return F.expr(f"timestampdiff(MILLISECOND, {_EPOCH_NTZ}, {ntz_col})")
 
 
+def for_pandas(schema: T.StructType) -> T.StructType:
+    """``schema`` with longs as decimals: pandas turns longs beside nulls into floats, which round large ids."""
+    return T.StructType([T.StructField(f.name, T.DecimalType(20, 0) if f.dataType == T.LongType() else f.dataType) for f in schema])
+
+
+def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in its types, then any others."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema], *[c for c in df.columns if c not in schema.names])
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from leadlake.plans.events import with_destinations
 from leadlake.schemas import SUBMISSIONS
 from leadlake.sources import read_stream
-from leadlake.streaming.common import event_time, run_to_end
+from leadlake.streaming.common import cast_to, event_time, for_pandas, run_to_end
 
 _STATE = "last_emitted_us long"
 
@@ -71,9 +71,9 @@ def start_submit_dedup(spark: SparkSession, source_dir: str, out_dir: str, delay
     posts = posts.withColumn("_event_time", event_time("received_at")).withWatermark("_event_time", f"{int(lateness_minutes * 60)} seconds")
     order = ["received_at"] + [c for c in cols if c not in ("lead_id", "received_at")]
     emit = chain_emitter(order, "received_at", int(delay_minutes * 60_000_000), cols)
-    deduped = posts.groupBy("lead_id").applyInPandasWithState(emit, SUBMISSIONS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    deduped = cast_to(posts, for_pandas(SUBMISSIONS)).groupBy("lead_id").applyInPandasWithState(emit, for_pandas(SUBMISSIONS), _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return (
-        deduped.writeStream.format("parquet").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")
+        cast_to(deduped, SUBMISSIONS).writeStream.format("parquet").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")
         .trigger(availableNow=True).start()
     )
 
