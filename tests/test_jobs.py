@@ -1,5 +1,7 @@
 """Laws of the writing jobs and streams: reruns write nothing twice, restarts resume, streams equal batches."""
 
+import datetime as dt
+import random
 import shutil
 import tempfile
 
@@ -8,7 +10,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from leadlake.plans import analytics, events, intake, numbering
+from leadlake.schemas import SUBMISSIONS
 from leadlake.streaming import jobs
+from leadlake.streaming.dedup import run_submit_dedup
 from leadlake.streaming.intake import intake_stream_result, run_intake_stream
 from leadlake.sources import read_table
 from tests.conftest import rows_of, table_dir
@@ -152,10 +156,6 @@ def test_approximate_reports_within_bounds(spark):
 
 def test_duplicate_groups_on_made_up_posts(spark):
     # made-up H posts sharing phones and handles
-    import datetime as dt
-
-    from leadlake.schemas import SUBMISSIONS
-
     base = dict.fromkeys(SUBMISSIONS.fieldNames())
     rows = [
         {**base, "lead_id": "a", "phone": "0912-345-678", "line_id": "x1"},
@@ -169,3 +169,21 @@ def test_duplicate_groups_on_made_up_posts(spark):
     spark.createDataFrame(rows, SUBMISSIONS).write.parquet(f"{feed}/submissions.parquet")
     got = {r["lead_id"]: (r["group_id"], r["group_size"]) for r in analytics.duplicate_applicant_groups(spark, feed).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3)}
+
+
+def test_dedup_of_a_dominant_lead_over_several_batches(spark):
+    """Made-up posts, nine of ten of one lead, in four files by time: kept ones are more than the delay apart."""
+    rng, start = random.Random(3), dt.datetime(2026, 1, 1)
+    times = sorted(start + dt.timedelta(seconds=rng.randrange(40_000)) for _ in range(2000))
+    posts = [("hot" if rng.random() < 0.9 else f"lead-{rng.randrange(20)}", t, None if i % 3 else (1 << 60) + i) for i, t in enumerate(times)]
+    feed = scratch()
+    for part in range(4):
+        rows = [dict.fromkeys(SUBMISSIONS.names) | {"lead_id": lead, "received_at": t, "view_id": v} for lead, t, v in posts[part * 500 : (part + 1) * 500]]
+        pq.write_table(spark.createDataFrame(rows, SUBMISSIONS).toArrow(), f"{feed}/submissions-{part}.parquet")
+    last, want = {}, []
+    for lead, t, v in sorted(posts, key=lambda p: (p[1], p[2] is None, p[2] or 0)):
+        if lead not in last or t - last[lead] > dt.timedelta(minutes=10):
+            last[lead] = t
+            want.append((lead, t, v))
+    got = run_submit_dedup(spark, feed, scratch(), max_files_per_trigger=1)
+    assert rows_of(got.select("lead_id", "received_at", "view_id")) == sorted(want, key=repr)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions import crypto
 from leadlake.plans import attribution, daily, events, intake, numbering, retention, settings
-from leadlake.sources import read_table
+from leadlake.sources import numbering_store, read_table
 from leadlake.sources.store import FolderTable
 from leadlake.streaming.intake import run_intake_stream
 from leadlake.streaming.timed import run_timed_enrichment
@@ -223,3 +223,18 @@ def test_purged_values_stay_away(spark, data, tmp_path):
     cut_off = read_table(spark, data, "submissions").agg(F.expr("max(received_at) - interval 30 days")).first()[0]
     answers = read_table(spark, data, "lookup_answers").where("ip_address is not null")
     assert rows_of(read_table(spark, once, "lookup_answers").where("ip_address is not null")) == rows_of(answers.where(F.col("answered_at") >= F.lit(cut_off).cast("timestamp_ntz")))
+
+
+def test_numbering_reads_a_snapshot_and_few_batches(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering_store, "SNAPSHOT_EVERY", 2)
+    leads, requests = read_table(spark, data, "leads"), read_table(spark, data, "number_requests")
+    store, read, seen = numbering.NumberingStore(spark, str(tmp_path), leads, 5000), FolderTable.read, []
+    monkeypatch.setattr(FolderTable, "read", lambda self, batches=None, exclude=None: seen.append((self.path, batches)) or read(self, batches, exclude))
+    for part in range(6):
+        seen.clear()
+        numbering.apply_numbering_batch(store, requests.where(F.pmod("request_id", F.lit(6)) == part), f"part {part}")
+        assert all(batches is not None and len(batches) <= 2 for _, batches in seen)
+    now = store.current_leads().where("client_copy_number >= 5000")
+    assert now.count() == store.current_counter() - 5000 > 0 == now.groupBy("client_copy_number").count().where("count > 1").count()
+    wanted = requests.select(F.col("lead_id").alias("id")).distinct().join(leads.where("upper(landing_variant) = 'H' and client_copy_number is null"), "id")
+    assert rows_of(now.select("id")) == rows_of(wanted.select("id"))
