@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadlake.operators.asof import asof_last
 from leadlake.operators.ranking import running_count
 from leadlake.session import checkpoint_root
 
+TURNS_TOGETHER = 4096
 QUOTE = r"^\s*(>[>\s]*)"
 
 
@@ -49,9 +51,10 @@ def reply_ordered(messages: DataFrame, conversation: str = "conv_id", turn: str
         .select("c", "t", F.xxhash64(normalised(F.col("line"))).alias("hash"))
         .distinct()
     )
+    # a common line is written and quoted by many turns: the latest writer before each quote is looked up, no pairs are formed
+    sources = asof_last(quotes.withColumn("before", F.col("by") - 1), written, ["c", "hash"], "before", "t", "t", ["t"], bucket_seconds=TURNS_TOGETHER)
     replies = (
-        quotes.join(written, ["c", "hash"])
-        .where("t < by")
+        sources.where("t is not null")
         .groupBy("c", "by")
         .agg(F.min(F.struct("level", (-F.col("t")).alias("back"))).alias("nearest"))
         .select("c", F.col("by").alias("t"), (-F.col("nearest.back")).alias("reply_to"))

@@ -250,6 +250,18 @@ def test_replies_follow_their_originals_without_quotes(spark):
     ]
 
 
+def test_replies_go_to_the_latest_writer_of_a_common_line(spark):
+    """A made-up long conversation in which most turns write or quote the same line."""
+    rng, last, rows, want = np.random.default_rng(4), {}, [], {}
+    for turn in range(9000):
+        line, quoted = (f"line {n}" if n > 5 else "Ok" for n in rng.integers(0, 10, 2))
+        rows.append((1, turn, "user", f"> {quoted}\n{line}"))
+        want[turn] = last.get(quoted)
+        last[line] = turn
+    got = quotes.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: r.reply_to for r in got.collect()} == want
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var a = "<p>no</p>";</script></head><body class="has-sidebar">
 <header>Site name</header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies.</div>
 <article><h1>A &amp; B</h1><p>First <b>bold</b> part,<br>next&nbsp;line.<p>Second part. <a href="x">A link</a> in it.<div class="ad">Buy this now.</div>
