@@ -144,19 +144,23 @@ def fit_examples(rows: pd.DataFrame) -> Examples:
             np.add.at(tables[kind], found[own == kind] >> _BITS, 1)
     toxic, clean = tables[1], tables[0]
     least = 2 * np.log(max(1, np.count_nonzero(toxic + clean)) / CHANCE)  # so high by chance for one term in all texts with that probability
-    chosen = signal(toxic, np.zeros_like(clean), n_toxic, n_clean) >= least
-    kept = list(distinct(chosen))
-    own = np.concatenate([np.empty(0, int), *(x[0] for x in kept)])
-    found = np.concatenate([np.empty(0, U), *(x[1] for x in kept)])
+    possible = np.arange(int(toxic.max()) + 1)
+    chosen = (signal(possible, np.zeros_like(possible), n_toxic, n_clean) >= least)[toxic]
+    del tables, toxic, clean
+    counts = [np.empty((3, 0), U)]
+    for own, found in distinct(chosen):  # term, toxic and clean texts of each slice, for the pairs of all texts would take much memory
+        keys, at = np.unique(found, return_inverse=True)
+        counts.append(np.array([keys, *(np.bincount(at[own == kind], minlength=len(keys)).astype(U) for kind in (1, 0))]))
+    found, *numbers = np.concatenate(counts, axis=1)
     keys, at = np.unique(found, return_inverse=True)
-    toxic, clean = np.bincount(at[own == 1], minlength=len(keys)), np.bincount(at[own == 0], minlength=len(keys))
+    toxic, clean = (np.bincount(at, n, len(keys)).astype(int) for n in numbers)
     strength = signal(toxic, clean, n_toxic, n_clean)
     best = np.sort(np.argsort(-strength, kind="stable")[: min(MAX_TERMS, int((strength >= least).sum()))])
     model = Examples(keys[best], np.log(1 + len(rows) / np.maximum(1, (toxic + clean)[best])), np.empty(0), np.empty(0), np.empty(0), [], 0.0, n_toxic / max(1, len(rows)))
     seen, matrix, which = model.seen(), [], []
     for words in slices(texts):
         for text, terms_at, weight in model.vectors(words, seen):
-            row = np.zeros(len(best))
+            row = np.zeros(len(best), np.float32)
             row[terms_at] = weight
             matrix.append(row)
             which.append(words.first + text)
