@@ -56,7 +56,8 @@ class Block:
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in their order, with character references decoded and white space made single."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack: list[tuple[str, int, bool, bool, int, int]] = [("", 0, False, False, 0, 0)]  # the last two: its number, and the place of the nearest block element
+    opened: dict[str, list[tuple[int, int, bool]]] = {}  # by name: place and number of the element on the stack that is or holds it, and whether it is
     parts: list[str] = []
     links = linked = at = number = 0
 
@@ -64,11 +65,20 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, parent, beside, article = stack[-1]
+            _, parent, beside, article, _, _ = stack[-1]
             found.append(Block(text, parent, beside, article, linked))
         parts.clear()
         linked = 0
 
+    def last_open(name: str) -> tuple[int, bool]:
+        """Take the latest open element of a name: its place on the stack and whether it has one of its own; (0, False) without any."""
+        own = opened.get(name, [])
+        while own:
+            place, mark, placed = own.pop()
+            if place < len(stack) and stack[place][4] == mark:  # else it ended with an element around it
+                return place, placed
+        return 0, False
+
     for m in _TAG.finditer(html):
         if m.start() > at:
             parts.append(html[at : m.start()])
@@ -80,22 +90,33 @@ def blocks(html: str) -> list[Block]:
         name = name.lower()
         if name in INLINE:
             links = max(0, links + (-1 if ends else 1)) if name == "a" else links
-            if ends or not attributes or not _beside(name, attributes):
+            if ends:
+                place, placed = last_open(name)
+                if placed:
+                    close()
+                    del stack[place:]
+                continue
+            if not attributes or not _beside(name, attributes):
+                if name not in VOID:
+                    opened.setdefault(name, []).append((len(stack) - 1, stack[-1][4], False))
                 continue
         close()
-        links = 0
+        links = links if name in INLINE else 0
         if ends:
-            depth = next((k for k in range(len(stack) - 1, max(0, len(stack) - 64), -1) if stack[k][0] == name), 0)
-            if depth:
-                del stack[depth:]
+            place, placed = last_open(name)
+            if placed:
+                del stack[place:]
         elif name not in VOID:
-            if stack[-1][0] in CLOSED_BY_NEXT.get(name, ()):
-                stack.pop()
+            if name in CLOSED_BY_NEXT:
+                around = stack[-1][5]
+                if stack[around][0] in CLOSED_BY_NEXT[name]:
+                    del stack[around:]
             number += 1
-            _, _, beside, article = stack[-1]
+            _, _, beside, article, _, around = stack[-1]
             inside = article or name in ARTICLE_TAGS or bool(attributes) and name not in ("html", "body") and not _words(attributes).isdisjoint(ARTICLE_WORDS)
             beside = beside or name in ASIDE_TAGS or name == "header" and not article or bool(attributes) and _beside(name, attributes)
-            stack.append((name, number if name not in ("p", "li") else stack[-1][1], beside, inside))
+            opened.setdefault(name, []).append((len(stack), number, True))
+            stack.append((name, number if name not in ("p", "li") else stack[-1][1], beside, inside, number, around if name in INLINE else len(stack)))
         elif name == "br":
             parts.append(" ")
     parts.append(html[at:])

@@ -277,6 +277,22 @@ def test_main_text_of_pages():
         assert main_text.main_text(html) in ("", "<")
 
 
+def test_marks_end_with_their_element():
+    body = "A sentence of the story goes here, long enough to count. " * 3
+    story = f"<p>{body}</p><p>{body}</p>"
+    whole = " ".join([body.strip()] * 2)
+    for aside in (
+        '<span class="byline">By X</span>',
+        '<span class="byline">By <span>X</span> <b>Y</b></span>',
+        '<div><a class="share" href="1">Share <img class="social"></a></div>',
+        '<p><span class="byline">By X',
+        "<nav><ul>" + "<li><p>Entry" * 100 + "</ul></nav>",
+        "<nav>" + "<div>" * 200 + "Menu</nav>",
+    ):
+        assert main_text.main_text(f"<article>{aside}{story}</article>") == whole, aside
+    assert main_text.main_text(f'<article><p><span class="byline">By <span>X</span> of Y</span>{body}</p></article>') == body.strip()
+
+
 def test_cut_is_the_cheapest_of_all():
     for _ in range(200):
         n = RNG.randint(1, 6)
