@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -63,8 +64,11 @@ plain words without any data follow here
 """
 _MARK = re.compile(r"\{(\w+) ([^}]*)\}")
 _TOKEN = re.compile(r"\S+")
-_HIT = re.compile(r"[0-9@]|[(\[]at[)\]]")
+_EDGES = ".,;:!?*#$%&|\"' \t\r\n"
+_SPACE = re.compile(r"\s")
+_HIT = re.compile(r"[0-9@]+|[(\[]at[)\]]")
 LEFT, RIGHT = 48, 64
+WINDOW, OVERLAP = 256, 32  # tokens; a phone number has 15 digits at most, so fewer than 32 tokens even when all are apart
 STATES = ("O", *(f"{b}-{k}" for k in ("email", "phone") for b in "BI"))
 
 
@@ -146,7 +150,7 @@ class ShapeField:
 
     @staticmethod
     def _names(chain: list[str]) -> list[list[str]]:
-        shapes = [("<",), *(shape(t) for t in chain), (">",)]
+        shapes = [("<",), *(shape(t) if len(t) < 256 else shape.__wrapped__(t) for t in chain), (">",)]
         return [[*shapes[i], *(f"-{s}" for s in shapes[i - 1]), *(f"+{s}" for s in shapes[i + 1])] for i in range(1, len(shapes) - 1)]
 
     def matrix(self, chains: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
@@ -192,45 +196,90 @@ class ShapeField:
         return np.where(mask, np.array(states[::-1]).T, 0)
 
 
-def windows(text: str) -> Iterator[list[tuple[str, int]]]:
-    """The tokens around digits and at-signs with their places."""
-    reach = -1
+def surroundings(text: str) -> Iterator[tuple[int, int]]:
+    """The parts of a text around digits and at-signs; they begin and end at white space and do not touch."""
+    low = high = -1
     for hit in _HIT.finditer(text):
-        if hit.start() < reach:
-            continue
-        low, high = max(0, reach, hit.start() - LEFT), hit.start() + RIGHT
-        if low and not text[low - 1].isspace():
-            low = min(hit.start(), next((m.start() for m in re.finditer(r"\s", text[low : hit.start()])), 0) + low)
-        reach = high
-        yield [(m[0], low + m.start()) for m in _TOKEN.finditer(text[low:high])]
+        begin = max(0, hit.start() - LEFT)
+        if 0 <= high < begin:
+            space = _SPACE.search(text, high)
+            high = space.start() if space else len(text)
+            if high < begin:
+                yield low, high
+        if high < begin:
+            low = begin
+            while low and not text[low - 1].isspace():
+                low -= 1
+        high = max(high, hit.end() + RIGHT)
+    if high >= 0:
+        space = _SPACE.search(text, high)
+        yield low, space.start() if space else len(text)
+
+
+def windows(text: str) -> Iterator[tuple[list[tuple[str, int]], int, int]]:
+    """The tokens around digits and at-signs with their places, and from where to where they are the window's own.
+
+    Long parts are read in windows that overlap by more tokens than a span has, so each span is whole in the window
+    that owns any of its tokens.
+    """
+    for low, high in surroundings(text):
+        tokens, first = [], 0
+        for m in _TOKEN.finditer(text, low, high):
+            if len(tokens) == WINDOW:
+                yield tokens, first, WINDOW - OVERLAP
+                tokens, first = tokens[-2 * OVERLAP :], OVERLAP
+            tokens.append((m[0], m.start()))
+        if tokens:
+            yield tokens, first, len(tokens)
+
+
+def sound_parts(kind: str, body: str) -> Iterator[tuple[int, int]]:
+    """Where in a found span its kind can stand: all of it, or what is left beside fixed patterns if it has too many digits for one number."""
+    free, taken = 0, []
+    if kind == "phone" and len(_NOT_DIGIT.sub("", body)) > 15:
+        taken = sorted(span[1:] for span in pattern_spans(body))
+    for start, end in [*taken, (len(body), len(body))]:
+        part = body[free:start]
+        first, last = free + len(part) - len(part.lstrip(_EDGES)), free + len(part.rstrip(_EDGES))
+        if first < last and (7 <= len(_NOT_DIGIT.sub("", part)) <= 15 if kind == "phone" else "." in part):
+            yield first, last
+        free = max(free, end)
 
 
 def shape_spans(texts: list[str], field: ShapeField) -> list[list[Span]]:
-    """The spans of each text that the model finds."""
+    """The spans of each text that the model finds, by start."""
     found: list[list[Span]] = [[] for _ in texts]
-    rows = [(i, w) for i, t in enumerate(texts) for w in windows(t) if w]
-    for low in range(0, len(rows), 4096):
-        part = rows[low : low + 4096]
-        states = field.decode([[t for t, _ in w] for _, w in part])
-        for k in np.flatnonzero(states.any(1)):
-            i, tokens = part[k]
-            j = 0
-            while j < len(tokens):
-                first = j
-                j += 1
-                if not states[k, first]:
-                    continue
-                while j < len(tokens) and STATES[states[k, j]].startswith("I"):
+    rows = ((i, *w) for i, t in enumerate(texts) for w in windows(t))
+    while some := list(islice(rows, 4096)):
+        some.sort(key=lambda row: len(row[1]))  # those decoded together are filled up to the longest
+        for low in range(0, len(some), 256):
+            part = some[low : low + 256]
+            states = field.decode([[t for t, _ in tokens] for _, tokens, _, _ in part])
+            for k in np.flatnonzero(states.any(1)):
+                i, tokens, own, end_own = part[k]
+                j = 0
+                while j < len(tokens):
+                    first = j
                     j += 1
-                kind, start = STATES[states[k, first]][2:], tokens[first][1]
-                end = tokens[j - 1][1] + len(tokens[j - 1][0])
-                body = texts[i][start:end]
-                digits = sum(c in "0123456789" for c in body)
-                start += len(body) - len(body.lstrip(".,;:!?*#$%&|\"'"))
-                end -= len(body) - len(body.rstrip(".,;:!?*#$%&|\"'"))
-                if start < end and (7 <= digits <= 15 if kind == "phone" else "." in body):
-                    found[i].append((kind, start, end))
-    return found
+                    if not states[k, first]:
+                        continue
+                    while j < len(tokens) and STATES[states[k, j]].startswith("I"):
+                        j += 1
+                    if j <= own or first >= end_own:
+                        continue  # a neighbouring window sees more of it
+                    kind, start = STATES[states[k, first]][2:], tokens[first][1]
+                    end = tokens[j - 1][1] + len(tokens[j - 1][0])
+                    found[i] += [(kind, start + a, start + b) for a, b in sound_parts(kind, texts[i][start:end])]
+    return [once(spans) for spans in found]
+
+
+def once(spans: list[Span]) -> list[Span]:
+    """Spans by start, without those that overlap an earlier or longer one."""
+    kept: list[Span] = []
+    for span in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if not kept or span[1] >= kept[-1][2]:
+            kept.append(span)
+    return kept
 
 
 def find_spans(texts: list[str], field: ShapeField) -> Iterator[tuple[list[Span], list[Span]]]:

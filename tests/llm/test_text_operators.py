@@ -152,6 +152,21 @@ def test_personal_data_is_extended_and_masked(spark):
     assert masked == {0: "call [phone] or mail [email] today", **{i: texts[i] for i in (1, 2, 3, 4)}}
 
 
+def test_numbers_are_found_wherever_they_stand():
+    field, number, address = personal_data.ShapeField(), "(212) 555-0182", "jane.roe (at) mail.example.org"  # made-up numbers and addresses
+    texts, wanted = [], []
+    for n in range(140):
+        texts.append(f"in 2024 {'so ' * (n // 3)}{'x' * (n % 3)} call {number} today")
+        wanted.append([("phone", at := texts[-1].index(number), at + len(number))])
+    for n in range(150, 300):
+        texts.append("in 2024 " * (n // 2) + "so " * (n % 2) + f"write to {address} soon or call {number} today" + " in 2024" * 200)
+        at, then = texts[-1].index(address), texts[-1].index(number)
+        wanted.append([("email", at, at + len(address)), ("phone", then, then + len(number))])
+    texts.append("Des +1 (826) 555-4081 190.137.223.2")
+    wanted.append([("phone", 4, 21)])
+    assert personal_data.shape_spans(texts, field) == wanted
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     from sentencepiece import SentencePieceProcessor
 
