@@ -102,7 +102,7 @@ class PieceIndex:
         for i in np.lexsort((begin, item, text)).tolist():
             key, start = (int(text[i]), int(item[i])), int(begin[i])
             k = self.budgets[key[1]]
-            if start <= done.get(key, -1) or best.get(key, (1,))[0] == 0:
+            if key in done and start <= done[key] or best.get(key, (1,))[0] == 0:
                 continue  # the last verified window covers this one
             symbols = self.symbols[key[1]]
             low = max(int(words.offsets[key[0]]), start - 2 * k)

@@ -121,6 +121,14 @@ def test_benchmark_matches_find_edited_passages_only(spark):
     assert [r.doc_id for r in decontaminate.without_benchmark(frame(spark, texts), items).orderBy("doc_id").collect()] == [2, 3, 4, 5]
 
 
+def test_edited_item_at_the_very_start_is_found():
+    item = passage(40)
+    index = decontaminate.PieceIndex.of([1], [" ".join(item)], decontaminate.MAX_ERROR)
+    for gone in range(5):
+        text = " ".join(item[:gone] + item[gone + 1 :] + passage(20))
+        assert [m[:3] for part in words.slices([text]) for m in index.matches(part)] == [(0, 0, 1)]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
