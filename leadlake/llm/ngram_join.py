@@ -110,11 +110,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     n_links counts the other documents whose five-word shingles have a Jaccard similarity of at least threshold with
     its own, copies included; class_id is the smallest id that it reaches over such links, its own if it has none.
     Texts of fewer than five words match equal ones only; null and wordless texts link with nothing.
-    A row that repeats an id is the same document: it counts once and gets the same result.
+    A row that repeats an id is the same document: it counts once and gets the same result. Rows without an id are no
+    document that others could be linked with: their class_id is null and their n_links 0.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    signed = signatures(rows, prefix_depth(threshold)).dropDuplicates(["id"]).checkpoint()
+    signed = signatures(rows.where(F.col("id").isNotNull()), prefix_depth(threshold)).dropDuplicates(["id"]).checkpoint()
     copies = signed.groupBy("a", "b").agg(F.min(F.struct("id", "keys")).alias("first"), F.count(F.lit(1)).alias("copies"))
     classes = copies.select("a", "b", "copies", "first.id", "first.keys").checkpoint()
     members = meeting_cells(classes.select("id", "keys")).checkpoint()
@@ -133,6 +134,6 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def without_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """One document of each class of similar ones, the one with the smallest id, with all its columns."""
+    """One document of each class of similar ones, the one with the smallest id, with all its columns; rows without an id are all kept."""
     others = similar_documents(docs, doc_id, text, threshold).where(~F.col(doc_id).eqNullSafe(F.col("class_id"))).select(F.col(doc_id).alias("_other_id"))
     return docs.join(others, docs[doc_id] == others["_other_id"], "left_anti")

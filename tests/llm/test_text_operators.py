@@ -74,6 +74,15 @@ def test_rows_that_repeat_an_id_count_once(spark):
     assert sorted(tuple(r) for r in vectors.similar_vectors(points).collect()) == sorted(2 * [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
 
 
+def test_rows_without_an_id_leave_a_group_whole(spark):
+    base = passage(60)
+    text, near = " ".join(base), " ".join(base[2:])
+    docs = spark.createDataFrame([(None, text), (None, text), (None, near), (4, text), (5, text), (6, near)], "doc_id long, text string")
+    got = [tuple(r) for r in ngram_join.similar_documents(docs).collect()]
+    assert sorted(got, key=str) == [(4, 4, 2), (5, 4, 2), (6, 4, 2)] + 3 * [(None, None, 0)]
+    assert sorted((r.doc_id for r in ngram_join.without_near_copies(docs).collect()), key=str) == [4, None, None, None]
+
+
 def test_large_cells_are_cut_into_blocks_without_losing_links(spark):
     n = 60
     members = spark.createDataFrame([(7, i, i % 3 > 0) for i in range(n)], "cell long, id long, home boolean")
