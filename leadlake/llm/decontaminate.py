@@ -2,7 +2,8 @@
 
 Pigeonhole edit matching over words: an item that may differ by k words is cut into k + 1 pieces, so one piece at
 least occurs unchanged in every match. The first words of all pieces are looked up in each document by hash, and
-each hit is verified by Myers' bit-parallel edit distance between the item and the words around the hit.
+each hit is verified by Myers' bit-parallel edit distance between the item and the words around the hit. Items too
+short for a piece are looked up whole.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlake.llm.words import U, Words, grams, slices
+from leadlake.llm.words import U, Words, grams, separated, slices
 
 PIECE_WORDS = 5
 MAX_ERROR = 0.15
@@ -63,11 +64,13 @@ class PieceIndex:
     owners: np.ndarray
     places: np.ndarray
     seen: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted hashes of whole items, and the items
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None], max_error: float) -> PieceIndex:
         symbols, budgets, keys, owners, places = [], [], [np.empty(0, U)], [], []
-        for words in slices(texts):
+        whole: dict[int, list[tuple[int, int]]] = {}
+        for words in slices(map(separated, texts)):
             for i in range(len(words)):
                 own = words.hashes[words.offsets[i] : words.offsets[i + 1]]
                 k = error_budget(len(own), max_error)
@@ -78,14 +81,31 @@ class PieceIndex:
                     keys.append(grams(own, PIECE_WORDS)[at])
                     owners += [len(symbols) - 1] * (k + 1)
                     places += at.tolist()
+                elif len(own):
+                    whole.setdefault(len(own), []).append((int(grams(own, len(own))[0]), len(symbols) - 1))
         all_keys = np.concatenate(keys)
         order = np.argsort(all_keys, kind="stable")
         seen = np.zeros(1 << 22, bool)
         seen[all_keys >> U(42)] = True
-        return cls(ids, symbols, budgets, all_keys[order], np.array(owners, int)[order], np.array(places, int)[order], seen)
+        short = {n: (np.array([k for k, _ in sorted(own)], U), np.array([i for _, i in sorted(own)], int)) for n, own in whole.items()}
+        return cls(ids, symbols, budgets, all_keys[order], np.array(owners, int)[order], np.array(places, int)[order], seen, short)
+
+    def short_matches(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """matches of the items of fewer than PIECE_WORDS words."""
+        for n, (keys, items) in self.short.items():
+            found = grams(words.hashes, n)
+            at = np.flatnonzero(np.isin(found, keys))
+            text = np.searchsorted(words.offsets, at, "right") - 1
+            at, text = at[ok := at + n <= words.offsets[text + 1]], text[ok]
+            _, first = np.unique(np.array([text, np.searchsorted(keys, found[at])]), axis=1, return_index=True)
+            for i in first.tolist():
+                start = int(at[i] - words.offsets[text[i]])
+                for item in items[np.searchsorted(keys, found[at[i]], "left") : np.searchsorted(keys, found[at[i]], "right")].tolist():
+                    yield int(text[i]), item, 0, start, start + n
 
     def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, edits, first word, end) of the best match of each item in each text."""
+        yield from self.short_matches(words)
         if not len(self.keys):
             return
         found = grams(words.hashes, PIECE_WORDS)
@@ -124,7 +144,7 @@ def benchmark_matches(
     """One row for each document and benchmark item that it contains: the ids, edits, item_words, start_word, end_word.
 
     The words of a document count from 0, end exclusive; of several matches of an item the closest, then first, is
-    given. Items of fewer than five words are everyday phrases and match nothing. Null and empty texts have no match;
+    given. Items of fewer than five words match only unchanged. Null and empty texts have no match;
     repeated rows are matched each on its own. Items are taken in passes of bounded size, whatever their number.
     """
     spark = docs.sparkSession
@@ -142,7 +162,7 @@ def benchmark_matches(
             for batch in batches:
                 found = [
                     (batch.d.iloc[words.first + t], index.value.ids[i], edits, len(index.value.symbols[i]), start, end)
-                    for words in slices(batch.t)
+                    for words in slices(map(separated, batch.t))
                     for t, i, edits, start, end in index.value.matches(words)
                 ]
                 yield pd.DataFrame(found, columns=["doc", "item", "edits", "item_words", "start_word", "end_word"])

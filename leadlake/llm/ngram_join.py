@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlake.llm.links import count_links, groups_of
-from leadlake.llm.words import U, mixed, shingles, slices
+from leadlake.llm.words import U, mixed, separated, shingles, slices
 from leadlake.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -51,7 +51,7 @@ def signatures(docs: DataFrame, depth: int) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for words in slices(batch.text):
+            for words in slices(map(separated, batch.text)):
                 hashes, offsets = shingles(words, SHINGLE_WORDS)
                 some = np.flatnonzero(np.diff(offsets))
                 if len(some):
@@ -82,7 +82,7 @@ def jaccard_links(threshold: float):
 
     def compare(texts: list[str], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         sets = []
-        for words in slices(texts):
+        for words in slices(map(separated, texts)):
             hashes, offsets = shingles(words, SHINGLE_WORDS)
             sets += [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
         sizes = np.array([len(s) for s in sets])

@@ -1,12 +1,15 @@
 """Words and word shingles of whole batches of texts as 64-bit hashes, without a Python loop over words.
 
 A word is a run of ASCII letters and digits and of any non-ASCII characters, in lower case. The bytes of many
-texts lie in one array; a running polynomial sum gives every word's hash from its two ends.
+texts lie in one array; a running polynomial sum gives every word's hash from its two ends. Texts of any script go
+through separated first, which sets spaces at the borders that this rule does not see.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+import unicodedata
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +22,10 @@ _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=U)
 _IS_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _GRAM_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=U) | U(1)
 _powers: dict[int, np.ndarray] = {}
+#: Characters of Thai, Lao, Tibetan, Myanmar, Khmer, Japanese, Bopomofo, Yi and Chinese, which are written without spaces between words.
+_ALONE = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua000-\ua48f\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
@@ -38,6 +45,25 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U(32))
 
 
+class _Spaced(dict):
+    """What each character beyond ASCII is written as, by its kind."""
+
+    def __missing__(self, c: str) -> str:
+        self[c] = " " if unicodedata.category(c)[0] in "PSZ" else f" {c} " if _ALONE.match(c) else c
+        return self[c]
+
+
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]")
+_SPACED = _Spaced()
+
+
+def separated(text: str | None) -> str | None:
+    """text with spaces for punctuation beyond ASCII and around each character of scripts that have none between words."""
+    if not isinstance(text, str) or text.isascii():
+        return text
+    return _BEYOND_ASCII.sub(lambda m: _SPACED[m[0]], text)
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: text i has words offsets[i] to offsets[i + 1]."""
@@ -63,7 +89,7 @@ class Words:
         return mixed((self._sums[ends] - self._sums[starts]) * _power_table(_INVERSE, len(self._sums))[starts])
 
 
-def slices(texts: Sequence[str | None]) -> Iterator[Words]:
+def slices(texts: Iterable[str | None]) -> Iterator[Words]:
     """The words of all texts, a bounded number of bytes at a time; null counts as empty."""
     part: list[bytes] = []
     size = first = 0

@@ -138,6 +138,17 @@ def test_edited_item_at_the_very_start_is_found():
         assert [m[:3] for part in words.slices([text]) for m in index.matches(part)] == [(0, 0, 1)]
 
 
+def test_words_of_scripts_without_spaces(spark):
+    item, other = "水の沸点は何度ですか。答えは百度です。", "东西南北"
+    texts = [f"前の文です。{item}次の文です。", f"他们走遍了{other}，最后回家", "关于天气的另一篇文章，没有任何问题", "It’s “two words”… here", "two", "words"]
+    items = spark.createDataFrame([(1, item), (2, other), (3, "Two words!"), (4, "two words"), (5, "…")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.edits, r.start_word, r.end_word) for r in decontaminate.benchmark_matches(frame(spark, texts), items).collect())
+    assert got == [(0, 1, 0, 5, 22), (1, 2, 0, 5, 9), (3, 3, 0, 2, 4), (3, 4, 0, 2, 4)]
+    base = "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    assert [r.n_links for r in ngram_join.similar_documents(frame(spark, [base, base[2:], base[::-1]])).orderBy("doc_id").collect()] == [1, 1, 0]
+    assert words.separated("l’été – größer") == "l été   größer"
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
