@@ -1,8 +1,7 @@
 """Similarity join of texts on word five-grams: which documents have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest. Each tree is a trie over one series of MinHash values; the prefix that two
-texts must share starts at full depth and is shortened until a pair right at the threshold meets in some tree with the
-target recall. Texts that meet are compared exactly, on all their shingles.
+Candidates come from MinHash bands of one fixed length: the longest at which a pair right at the threshold shares some
+band with the target recall. Texts that meet are compared exactly, on all their shingles.
 """
 
 from __future__ import annotations
