@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leadlake.llm.decontaminate import benchmark_matches
 from leadlake.llm.main_text import main_text_of
 from leadlake.llm.ngram_join import similar_documents
+from leadlake.llm.packing import ids_crc32, packed_documents
 from leadlake.llm.personal_data import KINDS, personal_spans
 from leadlake.llm.pieces import encoded_texts
 from leadlake.llm.quality import with_quality
@@ -82,3 +83,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item that a document contains, edited ones too."""
     return benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a check sum of its token ids."""
+    pieces = packed_documents(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", F.size("ids").cast("long").alias("length"), ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
