@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlake.llm.collocations import collocations
 from leadlake.llm.decontaminate import benchmark_matches
 from leadlake.llm.main_text import main_text_of
 from leadlake.llm.ngram_join import similar_documents
@@ -89,3 +90,8 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a check sum of its token ids."""
     pieces = packed_documents(_table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", F.size("ids").cast("long").alias("length"), ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 2,000 collocations of each language of the documents."""
+    return collocations(_table(spark, data_dir, "documents"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,25 +89,29 @@ class Words:
         return mixed((self._sums[ends] - self._sums[starts]) * _power_table(_INVERSE, len(self._sums))[starts])
 
 
-def slices(texts: Iterable[str | None]) -> Iterator[Words]:
-    """The words of all texts, a bounded number of bytes at a time; null counts as empty."""
+def lower_bytes(text: str) -> bytes:
+    return text.lower().encode("utf-8", "replace")
+
+
+def slices(texts: Iterable[str | None], is_word: np.ndarray = _IS_WORD, to_bytes: Callable[[str], bytes] = lower_bytes) -> Iterator[Words]:
+    """The words of all texts, a bounded number of bytes at a time; null counts as empty. is_word tells for each byte whether it belongs to a word."""
     part: list[bytes] = []
     size = first = 0
     for i, text in enumerate(texts):
-        raw = text.lower().encode("utf-8", "replace") if isinstance(text, str) else b""
+        raw = to_bytes(text) if isinstance(text, str) else b""
         if part and size + len(raw) > SLICE_BYTES:
-            yield _words(part, first)
+            yield _words(part, first, is_word)
             part, size, first = [], 0, i
         part.append(raw)
         size += len(raw) + 1
     if part:
-        yield _words(part, first)
+        yield _words(part, first, is_word)
 
 
-def _words(part: list[bytes], first: int) -> Words:
+def _words(part: list[bytes], first: int, is_word: np.ndarray) -> Words:
     data = np.frombuffer(b" ".join(part) + b" ", dtype=np.uint8)
     text_offsets = np.concatenate([[0], np.cumsum([len(x) + 1 for x in part])])
-    inside = _IS_WORD[data]
+    inside = is_word[data]
     turns = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if inside[0]:
         turns = np.concatenate([[0], turns])
