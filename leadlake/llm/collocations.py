@@ -32,7 +32,8 @@ COVERED_PERCENT = 80
 SCALE = 2_000_000
 FIRST_PAIRS = 4  # the wanted score begins at that of the pair of rank FIRST_PAIRS * limit
 MORE_PAIRS = 8  # and goes on at this many times the rank
-WORDS_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 12 << 20  # of text whose phrases a task counts before it hands them on
+PHRASES_AT_ONCE = 100_000
 MIN_MAP_BITS, MAX_MAP_BITS, BITS_A_PHRASE = 1 << 20, 1 << 28, 16
 BLOCK_BITS = 1 << 15  # bits in a block of Spark's bitmap functions
 _BORDER = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
@@ -91,13 +92,13 @@ def _phrases(texts: DataFrame, size: int, growth: Growth | None = None) -> DataF
                 if size == 1:
                     n = pd.Series(1, langs.iloc[text]).groupby(level=0).sum()
                     yield _counts(n.index.tolist(), [""] * len(n), n.to_numpy())
-                held.append((grams(words.hashes, size)[at] ^ keys[text[at]], langs.to_numpy(object)[text[at]], at, words))
-                n_held += len(at)
-                if n_held >= WORDS_AT_ONCE:
-                    yield _summed(held, size)
+                held.append((grams(words.hashes, size)[at] ^ keys[text[at]], langs.to_numpy(object)[text[at]], at, words.starts, words.ends, words.data))
+                n_held += len(words.data)
+                if n_held >= BYTES_AT_ONCE:
+                    yield from _summed(held, size)
                     held, n_held = [], 0
-        if n_held:
-            yield _summed(held, size)
+        if held:
+            yield from _summed(held, size)
 
     return texts.mapInArrow(run, _COUNTS).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
@@ -106,19 +107,24 @@ def _counts(langs: list, phrases: pa.Array | list, f: np.ndarray) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(f, pa.int64())], ["lang", "phrase", "f"])
 
 
-def _summed(held: list[tuple], size: int) -> pa.RecordBatch:
-    """The distinct phrases of several slices with their counts."""
-    _, first, f = np.unique(np.concatenate([h[0] for h in held]), return_index=True, return_counts=True)
-    data = np.concatenate([h[3].data for h in held])
-    shifts = np.cumsum([0] + [len(h[3].data) for h in held[:-1]])
-    starts, ends = ([np.concatenate([getattr(h[3], side)[h[2] + k] + shift for h, shift in zip(held, shifts)])[first] for k in range(size)] for side in ("starts", "ends"))
-    starts, sizes = np.stack(starts, axis=1), np.stack(ends, axis=1) - np.stack(starts, axis=1)
-    sizes[:, :-1] += 1  # with the white space behind a word, which becomes one space
-    raw = data[spread(starts.ravel(), sizes.ravel())]
-    raw[(np.cumsum(sizes).reshape(sizes.shape)[:, :-1] - 1).ravel()] = ord(" ")
-    offsets = np.concatenate([[0], np.cumsum(sizes.sum(axis=1))]).astype(np.int32)
-    phrases = pa.StringArray.from_buffers(len(f), pa.py_buffer(offsets), pa.py_buffer(raw))
-    return _counts(np.concatenate([h[1] for h in held])[first].tolist(), phrases, f)
+def _summed(held: list[tuple], size: int) -> Iterator[pa.RecordBatch]:
+    """The distinct phrases of several slices with their counts; held has keys, languages and first words of phrases, starts and ends of words, and bytes."""
+    keys, langs, at, starts, ends, data = (list(part) for part in zip(*held))
+    for parts, lengths in ((at, map(len, starts)), (starts, map(len, data)), (ends, map(len, data))):
+        for i, shift in enumerate(np.cumsum([0, *lengths])[:-1]):
+            parts[i] = parts[i] + shift
+    _, first, f = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+    langs, at, starts, ends, data = map(np.concatenate, (langs, at, starts, ends, data))
+    for low in range(0, len(first), PHRASES_AT_ONCE):
+        own = first[low : low + PHRASES_AT_ONCE]
+        words = at[own][:, None] + np.arange(size)
+        sizes = ends[words] - starts[words]
+        sizes[:, :-1] += 1  # with the white space behind a word, which becomes one space
+        raw = data[spread(starts[words].ravel(), sizes.ravel())]
+        raw[(np.cumsum(sizes).reshape(sizes.shape)[:, :-1] - 1).ravel()] = ord(" ")
+        offsets = np.concatenate([[0], np.cumsum(sizes.sum(axis=1))]).astype(np.int32)
+        phrases = pa.StringArray.from_buffers(len(own), pa.py_buffer(offsets), pa.py_buffer(raw))
+        yield _counts(langs[own].tolist(), phrases, f[low : low + PHRASES_AT_ONCE])
 
 
 def _maps(phrases: DataFrame, size: int, kinds: dict[str, Column]) -> dict[str, np.ndarray]:
