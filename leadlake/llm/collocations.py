@@ -32,8 +32,8 @@ COVERED_PERCENT = 80
 SCALE = 2_000_000
 FIRST_PAIRS = 4  # the wanted score begins at that of the pair of rank FIRST_PAIRS * limit
 MORE_PAIRS = 8  # and goes on at this many times the rank
-BYTES_AT_ONCE = 12 << 20  # of text whose phrases a task counts before it hands them on
-PHRASES_AT_ONCE = 100_000
+BYTES_AT_ONCE = 5 << 20  # of text whose phrases a task counts before it hands them on
+PHRASES_AT_ONCE = 50_000
 MIN_MAP_BITS, MAX_MAP_BITS, BITS_A_PHRASE = 1 << 20, 1 << 28, 16
 BLOCK_BITS = 1 << 15  # bits in a block of Spark's bitmap functions
 _BORDER = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
@@ -112,7 +112,7 @@ def _summed(held: list[tuple], size: int) -> Iterator[pa.RecordBatch]:
     keys, langs, at, starts, ends, data = (list(part) for part in zip(*held))
     for parts, lengths in ((at, map(len, starts)), (starts, map(len, data)), (ends, map(len, data))):
         for i, shift in enumerate(np.cumsum([0, *lengths])[:-1]):
-            parts[i] = parts[i] + shift
+            parts[i] = (parts[i] + shift).astype(np.int32 if len(data) and sum(map(len, data)) < 1 << 31 else np.int64)
     _, first, f = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
     langs, at, starts, ends, data = map(np.concatenate, (langs, at, starts, ends, data))
     for low in range(0, len(first), PHRASES_AT_ONCE):
