@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadlake.plans.intake import PERSON_FIELDS
 from leadlake.session import new_work_dir
-from leadlake.sources import read_table, table_path
+from leadlake.sources import read_table, replace_table
 
 RETENTION_DAYS = 30
 
@@ -20,21 +20,20 @@ def blanked_before(rows: DataFrame, time: str, cut_off: datetime | None, columns
     return rows.select(*[F.when(~old, F.col(c)).alias(c) if c in columns else F.col(c) for c in rows.columns])
 
 
-def purge_old_person_data(spark: SparkSession, data_dir: str, out_dir: str | None = None, retention_days: float = RETENTION_DAYS) -> DataFrame:
+def purge_old_person_data(spark: SparkSession, data_dir: str, target_dir: str | None = None, retention_days: float = RETENTION_DAYS) -> DataFrame:
     """Posts as stored after the purge: person fields are null in rows received before the cut-off.
 
     The cut-off is the latest ``received_at`` less the retention time. Posts and lookup answers (their address goes
-    by the same cut-off) are written as new tables to ``out_dir``, which must not hold them yet. The old tables are
-    left to the caller, who deletes them once the new ones are in use; no removed value is in the new ones.
+    by the same cut-off) replace the current tables of ``target_dir``: give ``data_dir`` to purge the tables themselves;
+    without a target a new folder takes them. No removed value is in the current tables. The versions before, all but
+    the last of ``version_paths``, still hold them: delete those once no reader has them open.
     """
     posts = read_table(spark, data_dir, "submissions")
     latest = posts.agg(F.max("received_at")).first()[0]
     cut_off = latest and latest - timedelta(days=retention_days)
-    out = out_dir or new_work_dir(spark, "purged")
-    answers = read_table(spark, data_dir, "lookup_answers")
-    blanked_before(answers, "answered_at", cut_off, ("ip_address",)).write.parquet(table_path(out, "lookup_answers"))
-    blanked_before(posts, "received_at", cut_off, PERSON_FIELDS).write.parquet(table_path(out, "submissions"))
-    return read_table(spark, out, "submissions")
+    target = target_dir or new_work_dir(spark, "purged")
+    replace_table(spark, target, "lookup_answers", blanked_before(read_table(spark, data_dir, "lookup_answers"), "answered_at", cut_off, ("ip_address",)))
+    return replace_table(spark, target, "submissions", blanked_before(posts, "received_at", cut_off, PERSON_FIELDS))
 
 
 # Statement of the purged posts in DuckDB SQL, over the raw tables as views (used by tests).

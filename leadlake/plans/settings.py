@@ -12,7 +12,7 @@ from leadlake.operators import settings as ops
 from leadlake.operators.posts import judged_posts
 from leadlake.plans.sql_parts import blank, trim
 from leadlake.session import new_work_dir
-from leadlake.sources import read_table, table_path
+from leadlake.sources import read_table, replace_table
 
 # Columns a page asks for, in order, with their types; a stored table may lack some.
 WANTED_SETTINGS = {
@@ -26,7 +26,7 @@ WANTED_SETTINGS = {
 
 def read_settings_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settings with whatever columns the stored files have (no declared schema), for drift checks."""
-    return spark.read.parquet(table_path(data_dir, "site_settings"))
+    return read_table(spark, data_dir, "site_settings", as_stored=True)
 
 
 def settings_read(spark: SparkSession, data_dir: str, sid: int = 1) -> DataFrame:
@@ -60,16 +60,12 @@ def widen_settings(stored: DataFrame) -> DataFrame:
     return out
 
 
-def stored_version(spark: SparkSession, table: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    """``table`` written as a new version, to ``out_dir`` or a new folder, and read from there."""
-    path = out_dir or new_work_dir(spark, name)
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def add_columns_with_default(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The settings table brought to the H schema, in place of the one in ``target_dir``.
 
-
-def add_columns_with_default(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The settings table brought to the H schema; written to ``out_dir`` as the new version."""
-    widened = stored_version(spark, widen_settings(read_settings_as_stored(spark, data_dir)), "site_settings", out_dir)
+    Give ``data_dir`` as target to migrate the table itself; without a target a new folder takes the result.
+    """
+    widened = replace_table(spark, target_dir or new_work_dir(spark, "settings"), "site_settings", widen_settings(read_settings_as_stored(spark, data_dir)))
     return widened.select("settings_id", "h_line_url", F.col("client_copy_next_number_h").cast("int"))
 
 
@@ -83,9 +79,10 @@ def backfill(settings: DataFrame, row_id: int = 1) -> DataFrame:
     )
 
 
-def settings_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfilled settings, written as a new version. A second run changes nothing."""
-    filled = stored_version(spark, backfill(widen_settings(read_settings_as_stored(spark, data_dir))), "site_settings", out_dir)
+def settings_backfill(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Backfilled settings, in place of the table in ``target_dir`` or in a new folder. A second run changes nothing."""
+    filled = backfill(widen_settings(read_settings_as_stored(spark, data_dir)))
+    filled = replace_table(spark, target_dir or new_work_dir(spark, "settings"), "site_settings", filled)
     return filled.select("settings_id", "h_line_url", "client_copy_next_number_h")
 
 
@@ -108,9 +105,9 @@ def destination_default(spark: SparkSession, data_dir: str, defaults=rules.DEFAU
     return ops.destination_default(_settings(spark, data_dir), defaults)
 
 
-def site_config_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resolved configuration per settings row and variant, written as a new version."""
-    config = stored_version(spark, ops.site_config(_settings(spark, data_dir)), "site_config", out_dir)
+def site_config_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Resolved configuration per settings row and variant, as the current ``site_config`` of ``target_dir`` or of a new folder."""
+    config = replace_table(spark, target_dir or new_work_dir(spark, "settings"), "site_config", ops.site_config(_settings(spark, data_dir)))
     return config.select("settings_id", "variant", "url", "label", "destinations", "used_default")
 
 

@@ -1,5 +1,5 @@
 """Readers of the raw tables (batch and stream) and batch-committed folder tables."""
 
-from leadlake.sources.tables import read_stream, read_table, table_path
+from leadlake.sources.tables import read_stream, read_table, replace_table, table_path, version_paths
 
-__all__ = ["read_table", "read_stream", "table_path"]
+__all__ = ["read_stream", "read_table", "replace_table", "table_path", "version_paths"]

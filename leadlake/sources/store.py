@@ -31,7 +31,7 @@ def input_id(rows: DataFrame) -> str:
 
 
 class FolderTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema

@@ -1,14 +1,22 @@
 """Read the raw tables with their declared schemas.
 
-A table ``name`` lives at ``<data_dir>/<name>.parquet``. Reads never infer a schema, so column
-pruning and filter pushdown reach the parquet scan and a changed file fails loudly.
+A table ``name`` lives at ``<data_dir>/<name>.parquet``. Reads declare their schema, so a changed file fails loudly.
+
+A job may replace a table: later versions are batches of a folder table beside it, numbered in order, and the latest
+complete one is current. Spark marks it complete after its last task, so readers see the old version until then, and a
+lost job leaves that in use. Streams read what was delivered, not versions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from leadlake.schemas import TABLES
+from leadlake.sources.store import FolderTable
 
 BATCH_BYTES = 16 << 30
 
@@ -17,21 +25,41 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def _later_versions(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> FolderTable:
+    return FolderTable(spark, f"{data_dir.rstrip('/')}/_versions/{name}", schema)
+
+
+def version_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """Where the versions of a table lie, the current one last."""
+    later = _later_versions(spark, data_dir, name)
+    return [table_path(data_dir, name), *(later.batch_path(batch) for batch in later.committed_batches())]
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+    """The current version of a table, in its declared columns, or ``as_stored`` in those of its files."""
+    reader = spark.read if as_stored else spark.read.schema(TABLES[name])
+    return reader.parquet(version_paths(spark, data_dir, name)[-1])
+
+
+def replace_table(spark: SparkSession, data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as the current version of a table and read it from there. They may come from the version they replace.
+
+    Versions before it stay, for readers that still have them open, until the caller deletes them.
+    """
+    later = _later_versions(spark, data_dir, name, rows.schema)
+    number = int((later.committed_batches() or ["0"])[-1]) + 1
+    later.write_batch(rows, f"{number:09d}")
+    return read_table(spark, data_dir, name, as_stored=True)
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``source_dir``.
+def read_stream(spark: SparkSession, source_dir: str | Sequence[str], name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of table ``name`` in ``source_dir``, or in several folders as one stream.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` (later deliveries) are picked up as
-    they appear; each micro-batch takes at most ``max_files_per_trigger`` new files, or else
+    ``<name>.parquet`` and ``<name>-*.parquet`` (later deliveries), files or folders of part files, are picked up as
+    they appear; each micro-batch takes at most ``max_files_per_trigger`` new files of a folder, or else
     new files of about ``BATCH_BYTES``, so that a full history does not come as one batch.
     """
-    reader = (
-        spark.readStream.schema(TABLES[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "true")
-    )
     limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.option(*limit).parquet(source_dir)
+    folders = [source_dir] if isinstance(source_dir, str) else source_dir
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true").option(*limit)
+    return reduce(DataFrame.unionByName, [reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet") for folder in folders])

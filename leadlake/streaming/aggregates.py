@@ -9,6 +9,8 @@ row twice. Hourly windows run in ``append`` mode behind a watermark and are writ
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,7 +73,7 @@ def run_click_mark_stream(spark: SparkSession, source_dir: str, accepted: DataFr
 POSTS_PER_HOUR = "window_start timestamp_ntz, site_id int, form_variant string, rows long, lead_ids long"
 
 
-def start_posts_per_hour(spark: SparkSession, source_dir: str, out_dir: str, lateness_minutes: float = 60, max_files_per_trigger: int | None = None):
+def start_posts_per_hour(spark: SparkSession, source_dir: str | Sequence[str], out_dir: str, lateness_minutes: float = 60, max_files_per_trigger: int | None = None):
     """Rows and distinct lead ids per (hour, site, form), each window written once it is final.
 
     Distinct lead ids are counted exactly: rows are first reduced to one per (hour, site, form,
@@ -86,7 +88,9 @@ def start_posts_per_hour(spark: SparkSession, source_dir: str, out_dir: str, lat
     )
 
 
-def posts_per_hour_result(spark: SparkSession, out_dir: str) -> DataFrame:
+def run_posts_per_hour(spark: SparkSession, source_dir: str | Sequence[str], out_dir: str, lateness_minutes: float = 60, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run over everything available; returns the windows written so far."""
+    run_to_end(start_posts_per_hour(spark, source_dir, out_dir, lateness_minutes, max_files_per_trigger))
     rows = spark.read.schema("window_start timestamp_ntz, site_id int, form_variant string, lead_id string, n long").parquet(f"{out_dir}/rows")
     return rows.groupBy("window_start", "site_id", "form_variant").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("lead_ids"))
 

@@ -7,8 +7,8 @@ rule, so the rule runs in ``applyInPandasWithState``: per key the state holds th
 last emitted row, and an event-time timeout removes it once the watermark is past that time
 plus D. The state is kept in the checkpoint, so a restart neither forgets nor re-emits.
 
-Each key is handled serially, as every keyed stream state is; one micro-batch bounds the rows a
-key brings at once.
+Each key is handled by one task, as every keyed stream state is. Its rows of a micro-batch are sorted by time alone, and
+a binary search leads from each emitted row to the next, so a key with very many rows costs little more than its output.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,15 @@ def _micros(series: pd.Series) -> pd.Series:
     return pd.to_datetime(series).astype("datetime64[us]").astype("int64")
 
 
+def _taken(frames: list[pd.DataFrame], places: np.ndarray) -> pd.DataFrame:
+    """The rows at ``places``, counted through all frames."""
+    if len(frames) == 1:
+        return frames[0].iloc[places]
+    ends = np.cumsum([len(rows) for rows in frames])
+    which = np.searchsorted(ends, places, "right")
+    return pd.concat([frames[i].iloc[places[which == i] - (ends[i] - len(frames[i]))] for i in np.unique(which)], ignore_index=True)
+
+
 def chain_emitter(order_cols: Sequence[str], time_col: str, delay_us: int, out_cols: Sequence[str]):
     """The per-key function of ``applyInPandasWithState`` for the dedup rule."""
 
@@ -46,19 +56,25 @@ def chain_emitter(order_cols: Sequence[str], time_col: str, delay_us: int, out_c
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(list(order_cols), na_position="last", kind="mergesort")
+        frames = [rows for rows in batches if len(rows)]
+        times = np.concatenate([_micros(rows[time_col]) for rows in frames])
+        order = np.argsort(times, kind="stable")
+        times = times[order]
         last = state.get[0] if state.exists else None
-        keep = []
-        for i, t in zip(rows.index, _micros(rows[time_col])):
-            if last is None or t - last > delay_us:
-                keep.append(i)
-                last = t
+        at, chosen = 0 if last is None else np.searchsorted(times, last + delay_us, "right"), []
+        while at < len(times):  # once per emitted row: all rows within the delay are jumped over
+            last = times[at]
+            chosen.append(order[at : np.searchsorted(times, last, "right")])
+            at = np.searchsorted(times, last + delay_us, "right")
         state.update((int(last),))
         watermark_ms = state.getCurrentWatermarkMs()
         state.setTimeoutTimestamp(max(int(last // 1000 + delay_us // 1000 + 1), watermark_ms + 1))
-        if keep:
-            yield rows.loc[keep, list(out_cols)]
+        if chosen:
+            places = np.concatenate(chosen)
+            rows = _taken(frames, places)
+            if len(places) > len(chosen):  # the other columns decide among equal times
+                rows = rows.sort_values(list(order_cols), na_position="last", kind="mergesort").drop_duplicates(time_col)
+            yield rows[list(out_cols)]
 
     return emit
 

@@ -59,17 +59,9 @@ def number_stream(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def timed_enrichment_stream(spark: SparkSession, data_dir: str, lateness_seconds: float = 60) -> DataFrame:
     """Loads emitted so far with their in-time answer; loads whose bound the event time has not yet
     passed are still waiting in the state."""
-    out_dir = new_work_dir(spark, "timed-enrichment")
-    from leadlake.streaming.common import run_to_end
-
-    run_to_end(timed.start_timed_enrichment(spark, data_dir, out_dir, lateness_seconds=lateness_seconds))
-    return spark.read.schema(timed.OUT).parquet(f"{out_dir}/rows")
+    return timed.run_timed_enrichment(spark, data_dir, new_work_dir(spark, "timed-enrichment"), lateness_seconds=lateness_seconds)
 
 
 def posts_per_hour_stream(spark: SparkSession, data_dir: str, lateness_minutes: float = 60) -> DataFrame:
     """Hour windows written so far (those the watermark has closed)."""
-    out_dir = new_work_dir(spark, "posts-per-hour")
-    from leadlake.streaming.common import run_to_end
-
-    run_to_end(aggregates.start_posts_per_hour(spark, data_dir, out_dir, lateness_minutes))
-    return aggregates.posts_per_hour_result(spark, out_dir)
+    return aggregates.run_posts_per_hour(spark, data_dir, new_work_dir(spark, "posts-per-hour"), lateness_minutes)

@@ -1,98 +1,44 @@
 """Timed lookup join over two streams: page loads and lookup answers.
 
-Both streams are unioned into (view_id, event time, load or answer) and handled per view_id in
-``applyInPandasWithState``. The state of a view holds its load time (once seen), its best
-in-time answer so far, and answers that arrived before their load. A load is emitted once, when
-the watermark passes load time + bound: with the first in-time answer by (answered_at,
-answer_id), or with none. Answers for loads never seen are dropped once the watermark passes
-them, since any load they could match would be later than the allowance.
+A left outer stream-stream join matches each load with the answers of its time range, and an aggregate over the joined
+stream keeps the first of them. Both hold their rows in Spark's own state and let them go by the watermark: a load comes
+out once event time has passed its bound and the lateness allowance, with its first in-time answer or with none.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadlake.functions import rules
+from leadlake.functions.text import js_trim
 from leadlake.sources import read_stream
 from leadlake.streaming.common import event_time, run_to_end
 
 OUT = "view_id long, answer_id long, ip_address string"
-STATE = "loaded_us long, answers string"
-# Characters the address is trimmed of: white space and line terminators of any kind.
-_WS = "".join(map(chr, [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF]))
-
-# Per-key functions run in Python workers; ship them by value so workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _joiner(bound_ms: int):
-    bound_us = bound_ms * 1000
-
-    def first_in_time(loaded_us: int, answers: list) -> list:
-        inside = [a for a in answers if loaded_us <= a[0] <= loaded_us + bound_us]
-        return sorted(inside, key=lambda a: (a[0], a[1]))[:1]
-
-    def handle(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (view_id,) = key
-        loaded_us, stored = state.get if state.exists else (None, "[]")
-        answers = json.loads(stored)
-        if state.hasTimedOut:
-            state.remove()
-            if loaded_us is not None:
-                best = first_in_time(loaded_us, answers)
-                answer_id = pd.array([best[0][1] if best else None], dtype="Int64")
-                ip = (best[0][2] or "").strip(_WS) if best else ""
-                yield pd.DataFrame({"view_id": [view_id], "answer_id": answer_id, "ip_address": [ip]})
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        loads = rows[rows["kind"] == "load"]
-        if loaded_us is None and len(loads):
-            loaded_us = int(loads["t_us"].min())
-        for t, answer_id, ip in rows[rows["kind"] == "answer"][["t_us", "answer_id", "ip_address"]].itertuples(index=False):
-            answers.append([int(t), int(answer_id), None if pd.isna(ip) else ip])
-        if loaded_us is not None:
-            answers = first_in_time(loaded_us, answers)
-        state.update((loaded_us, json.dumps(answers)))
-        until_us = loaded_us + bound_us if loaded_us is not None else max(a[0] for a in answers)
-        state.setTimeoutTimestamp(max(until_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        yield from ()
 
-    return handle
 
-
-def _micros(c: str):
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})")
-
-
-def start_timed_enrichment(spark: SparkSession, source_dir: str, out_dir: str, bound_ms: int = rules.LOOKUP_BOUND_MS,
+def start_timed_enrichment(spark: SparkSession, source_dir: str | Sequence[str], out_dir: str, bound_ms: int = rules.LOOKUP_BOUND_MS,
                            lateness_seconds: float = 60, max_files_per_trigger: int | None = None):
-    loads = read_stream(spark, source_dir, "page_views", max_files_per_trigger).select(
-        "view_id", F.lit("load").alias("kind"), _micros("loaded_at").alias("t_us"), F.lit(None).cast("long").alias("answer_id"),
-        F.lit(None).cast("string").alias("ip_address"), event_time("loaded_at").alias("_event_time"),
-    )
-    answers = read_stream(spark, source_dir, "lookup_answers", max_files_per_trigger).where(F.col("view_id").isNotNull()).select(
-        "view_id", F.lit("answer").alias("kind"), _micros("answered_at").alias("t_us"), "answer_id", "ip_address",
-        event_time("answered_at").alias("_event_time"),
-    )
-    # a watermark for each stream: the slower one then holds back the common one, so none of its rows come late
     lateness = f"{int(lateness_seconds)} seconds"
-    both = loads.withWatermark("_event_time", lateness).unionByName(answers.withWatermark("_event_time", lateness))
-    out = both.groupBy("view_id").applyInPandasWithState(_joiner(bound_ms), OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    loads = read_stream(spark, source_dir, "page_views", max_files_per_trigger).select("view_id", event_time("loaded_at").alias("loaded"))
+    answers = read_stream(spark, source_dir, "lookup_answers", max_files_per_trigger).select(
+        F.col("view_id").alias("asked_by"), event_time("answered_at").alias("answered"), "answer_id", "ip_address"
+    )
+    in_time = F.expr(f"view_id = asked_by AND answered >= loaded AND answered <= loaded + INTERVAL {int(bound_ms)} MILLISECONDS")
+    joined = loads.withWatermark("loaded", lateness).join(answers.withWatermark("answered", lateness), in_time, "left_outer")
+    answer = F.when(F.col("answer_id").isNotNull(), F.struct("answered", "answer_id", "ip_address"))
+    first = joined.groupBy("view_id", "loaded").agg(F.min(answer).alias("first"))
+    out = first.select("view_id", "first.answer_id", F.coalesce(js_trim(F.col("first.ip_address")), F.lit("")).alias("ip_address"))
     return (
-        out.writeStream.format("parquet").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")
+        out.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")
         .trigger(availableNow=True).start()
     )
 
 
-def run_timed_enrichment(spark: SparkSession, source_dir: str, out_dir: str, bound_ms: int = rules.LOOKUP_BOUND_MS, max_files_per_trigger: int | None = None) -> DataFrame:
-    run_to_end(start_timed_enrichment(spark, source_dir, out_dir, bound_ms, max_files_per_trigger=max_files_per_trigger))
+def run_timed_enrichment(spark: SparkSession, source_dir: str | Sequence[str], out_dir: str, bound_ms: int = rules.LOOKUP_BOUND_MS,
+                         lateness_seconds: float = 60, max_files_per_trigger: int | None = None) -> DataFrame:
+    run_to_end(start_timed_enrichment(spark, source_dir, out_dir, bound_ms, lateness_seconds, max_files_per_trigger))
     return spark.read.schema(OUT).parquet(f"{out_dir}/rows")

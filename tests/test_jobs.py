@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leadlake.plans import analytics, events, intake, numbering
 from leadlake.schemas import SUBMISSIONS
 from leadlake.streaming import jobs
+from leadlake.streaming.aggregates import run_posts_per_hour
 from leadlake.streaming.dedup import run_submit_dedup
 from leadlake.streaming.intake import intake_stream_result, run_intake_stream
 from leadlake.sources import read_table
@@ -187,3 +188,30 @@ def test_dedup_of_a_dominant_lead_over_several_batches(spark):
             want.append((lead, t, v))
     got = run_submit_dedup(spark, feed, scratch(), max_files_per_trigger=1)
     assert rows_of(got.select("lead_id", "received_at", "view_id")) == sorted(want, key=repr)
+
+
+def test_first_views_are_the_chain_of_each_pair(spark):
+    """At the default delay, where one scripted session has a tenth of all loads."""
+    data = table_dir("sf0.01")
+    loads = read_table(spark, data, "page_views")
+    form = F.when(F.col("page") == "h", "H").otherwise("C")
+    rows = events.with_destinations(loads, form, read_table(spark, data, "site_settings"))
+    want, last = [], {}
+    for r in sorted(rows.select("loaded_at", "view_id", "session_id", "destination_id").collect()):
+        pair = r.session_id, r.destination_id
+        if pair not in last or r.loaded_at - last[pair] > dt.timedelta(hours=1):
+            last[pair] = r.loaded_at
+            want.append((*pair, r.view_id, r.loaded_at))
+    assert rows_of(jobs.first_view_stream(spark, data)) == sorted(want, key=repr)
+
+
+def test_posts_per_hour_equal_batch_once_time_has_passed(spark, tmp_path):
+    """A made-up post far later arrives after a restart and closes all windows."""
+    data, later, out = table_dir("sf0.01"), str(tmp_path / "later"), str(tmp_path / "out")
+    run_posts_per_hour(spark, [data, later], out)
+    post = tuple({"lead_id": "x", "received_at": dt.datetime(2100, 1, 1), "site_id": -1, "form_variant": "C"}.get(c) for c in SUBMISSIONS.names)
+    spark.createDataFrame([post], SUBMISSIONS).write.parquet(f"{later}/submissions.parquet")
+    got = run_posts_per_hour(spark, [data, later], out).where("site_id <> -1")
+    hour = F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start")
+    want = read_table(spark, data, "submissions").groupBy(hour, "site_id", "form_variant").agg(F.count("*"), F.countDistinct("lead_id"))
+    assert rows_of(got) == rows_of(want)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlake.functions import crypto
 from leadlake.plans import attribution, daily, events, intake, numbering, retention, settings
-from leadlake.sources import numbering_store, read_table
+from leadlake.sources import numbering_store, read_table, replace_table, version_paths
 from leadlake.sources.store import FolderTable
 from leadlake.streaming.intake import run_intake_stream
 from leadlake.streaming.timed import run_timed_enrichment
@@ -147,11 +147,26 @@ def test_target_columns_come_from_the_stored_files(spark, data, tmp_path):
     assert actions["H", "traffic_source"] == "keep" and actions["H", "business_type"] == "drop"
 
 
-def test_settings_jobs_write_versions_that_a_second_run_keeps(spark, data, tmp_path):
-    for job in (settings.add_columns_with_default, settings.settings_backfill):
-        first = job(spark, data, str(tmp_path / job.__name__ / "site_settings.parquet"))
-        again = job(spark, str(tmp_path / job.__name__), str(tmp_path / f"{job.__name__}-again"))
-        assert rows_of(first) == rows_of(again) and first.count() > 0
+def test_settings_jobs_replace_the_table_they_read(spark, data, tmp_path):
+    old = spark.read.parquet(f"{data}/site_settings.parquet").drop("h_line_url", "client_copy_next_number_h")
+    own = copied_tables(data, tmp_path / "t", site_settings=old)
+    widened = rows_of(settings.add_columns_with_default(spark, own, own))
+    assert {(r[1], r[2]) for r in widened} == {(None, 1)} and len(widened) == old.count()
+    assert rows_of(read_table(spark, own, "site_settings").select("settings_id", "h_line_url", "client_copy_next_number_h")) == widened
+    filled = rows_of(settings.settings_backfill(spark, own, own))
+    assert filled != widened and rows_of(settings.settings_backfill(spark, own, own)) == filled
+    assert rows_of(settings.add_columns_with_default(spark, own, own)) == filled
+    assert len(version_paths(spark, own, "site_settings")) == 5
+
+
+def test_a_lost_job_leaves_the_old_version_in_use(spark, data, tmp_path):
+    own = copied_tables(data, tmp_path / "t")
+    before = rows_of(read_table(spark, own, "site_settings"))
+    with pytest.raises(Exception, match="lost"):
+        replace_table(spark, own, "site_settings", read_table(spark, own, "site_settings").withColumn("line_id", F.raise_error(F.lit("lost"))))
+    assert rows_of(read_table(spark, own, "site_settings")) == before
+    replace_table(spark, own, "site_settings", read_table(spark, own, "site_settings").limit(1))
+    assert read_table(spark, own, "site_settings").count() == 1
 
 
 def test_clicks_reach_the_rows_of_fresh_leads(spark, data):
@@ -215,14 +230,17 @@ def test_refreshed_leads_keep_numbers_when_tables_grow(spark, data, tmp_path):
 
 
 def test_purged_values_stay_away(spark, data, tmp_path):
-    once, again, short = (str(tmp_path / n) for n in ("once", "again", "short"))
-    purged = retention.purge_old_person_data(spark, data, once)
-    assert rows_of(retention.purge_old_person_data(spark, once, again)) == rows_of(purged)
-    recent = retention.purge_old_person_data(spark, again, short, retention_days=1)
-    assert 0 < recent.where("name is not null").count() < purged.where("name is not null").count()
-    cut_off = read_table(spark, data, "submissions").agg(F.expr("max(received_at) - interval 30 days")).first()[0]
-    answers = read_table(spark, data, "lookup_answers").where("ip_address is not null")
-    assert rows_of(read_table(spark, once, "lookup_answers").where("ip_address is not null")) == rows_of(answers.where(F.col("answered_at") >= F.lit(cut_off).cast("timestamp_ntz")))
+    own = copied_tables(data, tmp_path / "t")
+    before, answers = read_table(spark, own, "submissions"), read_table(spark, own, "lookup_answers").where("ip_address is not null")
+    purged = rows_of(retention.purge_old_person_data(spark, own, own))
+    assert rows_of(read_table(spark, own, "submissions")) == purged != rows_of(before)
+    assert rows_of(retention.purge_old_person_data(spark, own, own)) == purged
+    named = read_table(spark, own, "submissions").where("name is not null").count()
+    assert 0 < retention.purge_old_person_data(spark, own, own, retention_days=1).where("name is not null").count() < named
+    assert rows_of(retention.purge_old_person_data(spark, own, own)) != purged  # a longer time brings nothing back
+    cut_off = before.agg(F.expr("max(received_at) - interval 1 days")).first()[0]
+    left = read_table(spark, own, "lookup_answers").where("ip_address is not null")
+    assert rows_of(left) == rows_of(answers.where(F.col("answered_at") >= F.lit(cut_off).cast("timestamp_ntz")))
 
 
 def test_numbering_reads_a_snapshot_and_few_batches(spark, data, tmp_path, monkeypatch):
