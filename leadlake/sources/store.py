@@ -25,8 +25,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 def input_id(rows: DataFrame) -> str:
-    """A batch id that equal inputs share and a grown or changed input does not: its row count and a sum of row hashes."""
-    found = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h")).first()
+    """A batch id that a table as it lies in its files keeps, and a grown or changed one does not.
+
+    It counts the rows and sums up hashes of their files' names, lengths and times, so no column is read.
+    """
+    file = [F.col(f"_metadata.{field}") for field in ("file_name", "file_size", "file_modification_time")]
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*file).cast("decimal(38,0)")).alias("h")).first()
     return f"{found.n}-{int(found.h or 0) % (1 << 64):016x}"
 
 
