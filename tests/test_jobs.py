@@ -15,7 +15,9 @@ from leadlake.streaming import jobs
 from leadlake.streaming.aggregates import run_posts_per_hour
 from leadlake.streaming.dedup import run_submit_dedup
 from leadlake.streaming.intake import intake_stream_result, run_intake_stream
+from leadlake.streaming.numbering import run_number_stream
 from leadlake.sources import read_table
+from leadlake.sources.numbering_store import NumberingStore
 from tests.conftest import rows_of, table_dir
 
 
@@ -99,17 +101,26 @@ def test_intake_stream_restart_equals_batch(spark):
     assert rows_of(intake_stream_result(result)) == rows_of(intake.intake_decisions(spark, data))
 
 
-def test_number_stream_over_several_batches_hands_out_each_number_once(spark):
-    data = table_dir("sf0.01")
-    feed = scratch()
-    _split(data, "number_requests", 4, feed)
-    for t in ("leads", "site_settings"):
-        shutil.copy(f"{data}/{t}.parquet", feed)
-    out = jobs.number_stream(spark, feed)
+def test_number_stream_hands_out_one_run_of_numbers(spark):
+    """Over several batches and a restart; leads are read when the stream begins and never again."""
+    data, feed, path = table_dir("sf0.01"), scratch(), scratch()
+    leads = read_table(spark, data, "leads")
+    parts = _split(data, "number_requests", 4, scratch())
+    for part in parts[:2]:
+        shutil.copy(part, feed)
+    run_number_stream(spark, feed, NumberingStore(spark, path, leads, 5000), max_files_per_trigger=1)
+    for part in parts[2:]:
+        shutil.copy(part, feed)
+    gone = leads.withColumn("client_copy_group", F.raise_error(F.lit("leads were read again")).cast("string"))
+    out = run_number_stream(spark, feed, NumberingStore(spark, path, gone, 5000), max_files_per_trigger=1)
     assert out.count() == read_table(spark, data, "number_requests").count()
-    per_lead = out.where("found").groupBy("lead_id").agg(F.countDistinct("client_copy_number").alias("n"))
-    assert per_lead.where("n > 1").count() == 0
     assert rows_of(out.select("request_id", "found")) == rows_of(numbering.assign_number(spark, data).select("request_id", "found"))
+    stored = {r.id: r.client_copy_number for r in leads.collect()}
+    numbers = {}
+    for r in out.where("found").collect():
+        assert numbers.setdefault(r.lead_id, r.client_copy_number) == r.client_copy_number == (stored[r.lead_id] or r.client_copy_number)
+    new = sorted(n for lead, n in numbers.items() if stored[lead] is None)
+    assert new == list(range(5000, 5000 + len(new))) and new
 
 
 def test_stream_aggregates_equal_batch(spark):
