@@ -8,13 +8,15 @@ short for a piece are looked up whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from leadlake.llm.words import U, Words, grams, separated, slices
 
@@ -138,6 +140,15 @@ class PieceIndex:
             yield t, i, edits, start, end
 
 
+def _piece_indexes(spark: SparkSession, items: DataFrame, item_id: str, item_text: str, max_error: float) -> Iterator[Broadcast]:
+    """The indexes of passes of bounded size over all items."""
+    wanted = items.select(F.col(item_id).alias("i"), F.col(item_text).alias("t"))
+    passes = max(1, -(-wanted.count() // ITEMS_PER_PASS))
+    for part in range(passes):
+        own = wanted.where(F.pmod(F.xxhash64("i", "t"), F.lit(passes)) == part).collect()
+        yield spark.sparkContext.broadcast(PieceIndex.of([r.i for r in own], [r.t for r in own], max_error))
+
+
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", max_error: float = MAX_ERROR
 ) -> DataFrame:
@@ -147,16 +158,11 @@ def benchmark_matches(
     given. Items of fewer than five words match only unchanged. Null and empty texts have no match;
     repeated rows are matched each on its own. Items are taken in passes of bounded size, whatever their number.
     """
-    spark = docs.sparkSession
-    wanted = items.select(F.col(item_id).alias("i"), F.col(item_text).alias("t"))
-    passes = max(1, -(-wanted.count() // ITEMS_PER_PASS))
     kinds = dict(docs.dtypes)[doc_id], dict(items.dtypes)[item_id]
     schema = f"doc {kinds[0]}, item {kinds[1]}, {MATCH_FIELDS}"
     rows = docs.select(F.col(doc_id).alias("d"), F.col(text).alias("t"))
     result = None
-    for part in range(passes):
-        own = wanted.where(F.pmod(F.xxhash64("i", "t"), F.lit(passes)) == part).collect()
-        index = spark.sparkContext.broadcast(PieceIndex.of([r.i for r in own], [r.t for r in own], max_error))
+    for index in _piece_indexes(docs.sparkSession, items, item_id, item_text, max_error):
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -172,7 +178,21 @@ def benchmark_matches(
     return result.select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "edits", "item_words", "start_word", "end_word")
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Documents in which no benchmark item was found, with all their columns."""
-    leaked = benchmark_matches(docs.where(F.col(text).isNotNull()), items, doc_id, text, **options).select(F.col(doc_id).alias("_leaked_id")).distinct()
-    return docs.join(leaked, docs[doc_id].eqNullSafe(leaked["_leaked_id"]), "left_anti")
+def _holds_no_item(index: Broadcast) -> Callable[[Column], Column]:
+    def clean(texts: pd.Series) -> pd.Series:
+        keep = np.ones(len(texts), bool)
+        for words in slices(map(separated, texts)):
+            for found in index.value.matches(words):
+                keep[words.first + found[0]] = False
+        return pd.Series(keep)
+
+    return F.pandas_udf(clean, BooleanType())
+
+
+def without_benchmark(
+    docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", max_error: float = MAX_ERROR
+) -> DataFrame:
+    """Documents in which no benchmark item is found, with all their columns. Each row is judged by its own text, whatever its id."""
+    for index in _piece_indexes(docs.sparkSession, items, item_id, item_text, max_error):
+        docs = docs.where(_holds_no_item(index)(F.col(text)))
+    return docs

@@ -89,7 +89,7 @@ def pattern_spans(text: str) -> list[Span]:
         if host:
             found.append(("email", start, free))
         at = text.find("@", free)
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0]) if len(m[0]) >= 13 else ""
         if 13 <= len(digits) <= 19 and passes_luhn(digits):

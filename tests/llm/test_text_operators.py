@@ -128,6 +128,8 @@ def test_benchmark_matches_find_edited_passages_only(spark):
     got = sorted((r.doc_id, r.item_id, r.edits, r.start_word, r.end_word) for r in decontaminate.benchmark_matches(frame(spark, texts), items).collect())
     assert got == [(0, 1, 0, 50, 90), (1, 1, 3, 0, 39), (6, 1, 0, 30, 70), (6, 2, 0, 0, 30)]
     assert [r.doc_id for r in decontaminate.without_benchmark(frame(spark, texts), items).orderBy("doc_id").collect()] == [2, 3, 4, 5]
+    no_ids = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert [r.text for r in decontaminate.without_benchmark(no_ids, items).collect()] == texts[2:6]
 
 
 def test_edited_item_at_the_very_start_is_found():
@@ -171,6 +173,11 @@ def test_pattern_spans_equal_plain_expressions():
         assert personal_data.pattern_spans(text) == [(k, *m.span()) for k, p in PATTERNS.items() for m in re.finditer(p, text) if holds(k, m[0])]
 
 
+def test_addresses_with_thousands_of_zeros():
+    assert personal_data.pattern_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert personal_data.pattern_spans("0" * 5000 + "256.1.1.1") == []
+
+
 def test_personal_data_is_extended_and_masked(spark):
     texts = ["call (718) 555-0133 or mail a.b@c.example today", "nothing on 2024-05-06 at 10:30", None, "", "@" * 3000 + "1" * 3000]  # made-up numbers
     found = {r.doc_id: (r.base, r.spans) for r in personal_data.personal_spans(frame(spark, texts)).collect()}
