@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from leadlake.operators.asof import asof_last
+from leadlake.operators import components
 from leadlake.operators.components import connected_groups
 from leadlake.operators.ranking import running_count
 
@@ -71,6 +72,17 @@ def test_connected_groups_match_union_find(spark):
     assert got == want
 
 
+def test_long_chains_end_in_few_rounds(spark, monkeypatch):
+    rounds, lower = [], components._lower_labels
+    monkeypatch.setattr(components, "_lower_labels", lambda *args, **options: rounds.append(1) or lower(*args, **options))
+    order = random.Random(1).sample(range(600), 600)
+    edges = [(i, i + 5000 + step) for i in range(300) for step in (0, 1)]  # records 0 to 299 in order
+    edges += [(1000 + order[i], i + 9000 + step) for i in range(600) for step in (0, 1)]  # and 600 others out of order
+    got = connected_groups(spark.createDataFrame(edges, "node long, key long"))
+    assert {tuple(r) for r in got.select("group_id", "group_size").distinct().collect()} == {(0, 300), (1000, 600)}
+    assert len(rounds) <= 14
+
+
 def test_asof_compares_ties_of_equal_times(spark):
     rows = spark.createDataFrame([(1, 1, "2026-01-01 10:00:00"), (2, 1, "2026-01-01 10:00:00"), (3, 1, "2026-01-01 09:00:00")], "id long, k int, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
 
