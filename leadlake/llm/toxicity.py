@@ -1,14 +1,15 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms (words and word beginnings) that mark toxic examples. The nearest examples by
-exact cosine come from an inverted index in blocks: the largest weight of each term in a block bounds the cosine of
-every example in it, so blocks that cannot hold a neighbour are skipped. The neighbours vote by their cosine.
+Texts are TF-IDF vectors over all their words. Words and word beginnings that mark toxic examples weigh more. The nearest
+examples by exact cosine come from an inverted index in blocks of examples: rarer terms are added up from their lists of
+examples; for common terms the largest weight in a block bounds the cosine of every example there, so blocks that cannot
+hold a neighbour are skipped. The neighbours vote by their cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,12 @@ from leadlake.llm.words import U, Words, shingles, slices
 
 BEGINNINGS = (5, 6, 7, 8)
 CHANCE = 0.05
-MAX_TERMS = 1024
+EMPHASIS = 10.0
 NEIGHBOURS = 25
 BLOCK = 64
+FIRST_BLOCKS = 4
+TEXTS_TOGETHER = 256
+COMMON_FROM = 0.05
 REJECT_FROM = 0.5
 _BITS = U(42)
 
@@ -47,63 +51,90 @@ def signal(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) ->
     return np.where(toxic > both * rate, ratio, 0)
 
 
+def counted(words: Words, seen: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, place in keys, count) of the terms of each text that are among the sorted keys."""
+    owner, found = terms(words)
+    hit = np.flatnonzero(seen[found >> _BITS])
+    at = np.minimum(np.searchsorted(keys, found[hit]), len(keys) - 1)
+    same = keys[at] == found[hit] if len(keys) else np.zeros(0, bool)
+    pairs, counts = np.unique(owner[hit[same]] * len(keys) + at[same], return_counts=True)
+    return pairs // max(1, len(keys)), pairs % max(1, len(keys)), counts
+
+
+def seen_parts(keys: np.ndarray) -> np.ndarray:
+    """Which leading bits occur among keys, to leave out most other terms cheaply."""
+    table = np.zeros(1 << 22, bool)
+    table[keys >> _BITS] = True
+    return table
+
+
 @dataclass
 class Examples:
-    """Labelled examples with at least one term, their weights in blocks, and what texts without terms are like."""
+    """An inverted index of labelled examples, and what texts without any known term are like."""
 
-    keys: np.ndarray
+    keys: np.ndarray  # sorted hashes of all terms
     idf: np.ndarray
-    weights: np.ndarray  # term x example
-    highest: np.ndarray  # term x block
+    starts: np.ndarray  # of each term's list; lists of common terms are empty
+    members: np.ndarray
+    weights: np.ndarray
+    row: np.ndarray  # of each common term in the two tables below, else -1
+    common: np.ndarray  # block x common term x example of the block
+    highest: np.ndarray  # common term x block
     labels: np.ndarray
     ids: list[str]
     rest: float
     rate: float
-    known: dict = field(default_factory=dict)
-
-    def vectors(self, words: Words, seen: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(text number, term numbers, unit weights) of the texts that have terms."""
-        owner, found = terms(words)
-        hit = np.flatnonzero(seen[found >> _BITS])
-        at = np.minimum(np.searchsorted(self.keys, found[hit]), max(0, len(self.keys) - 1))
-        hit, at = (hit[ok := self.keys[at] == found[hit]], at[ok]) if len(self.keys) else (hit[:0], at[:0])
-        pairs, counts = np.unique(owner[hit] * MAX_TERMS + at, return_counts=True)
-        owner, at = pairs // MAX_TERMS, pairs % MAX_TERMS
+
+    def vectors(self, words: Words, seen: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """(text number, term numbers, unit weights) of the texts that have known terms."""
+        owner, at, counts = counted(words, seen, self.keys)
         weight = (1 + np.log(counts)) * self.idf[at]
-        for own in np.split(np.arange(len(pairs)), np.flatnonzero(np.diff(owner)) + 1):
-            if len(own):
-                yield int(owner[own[0]]), at[own], weight[own] / np.linalg.norm(weight[own])
-
-    def seen(self) -> np.ndarray:
-        table = np.zeros(1 << 22, bool)
-        table[self.keys >> _BITS] = True
-        return table
-
-    def nearest(self, at: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(examples, cosines) of the nearest ones with a term in common; of ties the earlier examples."""
-        bounds = weight @ self.highest[at]
-        order = np.argsort(-bounds, kind="stable")
-        rows, cosines, least = np.empty(0, int), np.empty(0), 0.0
-        for block in order:
-            if bounds[block] <= 0 or len(rows) == NEIGHBOURS and bounds[block] < least - 1e-6:
-                break
-            scores = weight @ self.weights[at, block * BLOCK : (block + 1) * BLOCK]
-            shared = np.flatnonzero(scores > 0)
-            rows, cosines = np.concatenate([rows, shared + block * BLOCK]), np.concatenate([cosines, scores[shared]])
-            best = np.lexsort((rows, -cosines.round(6)))[:NEIGHBOURS]
-            rows, cosines = rows[best], cosines[best]
-            least = cosines[-1] if len(cosines) else 0.0
-        return rows, cosines
-
-    def vote(self, at: np.ndarray, weight: np.ndarray) -> tuple[float, list[str]]:
-        key = at.tobytes() + weight.astype(np.float32).tobytes()
-        if key not in self.known:
-            if len(self.known) > 50_000:
-                self.known.clear()
-            rows, cosines = self.nearest(at, weight)
-            score = (cosines @ self.labels[rows] + self.rate) / (cosines.sum() + 1)
-            self.known[key] = float(score), [self.ids[i] for i in rows[:3]]
-        return self.known[key]
+        ends = np.flatnonzero(np.diff(owner, append=-1)) + 1
+        return [(int(owner[i]), at[i:j], weight[i:j] / np.linalg.norm(weight[i:j])) for i, j in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text (term numbers, unit weights) the nearest examples with a term in common and their cosines; of ties the earlier examples."""
+        n_blocks, n_common, _ = self.common.shape
+        scores = np.zeros((len(texts), n_blocks * BLOCK), np.float32)
+        strong = np.zeros((len(texts), n_common), np.float32)
+        for i, (at, weight) in enumerate(texts):
+            row = self.row[at]
+            strong[i, row[row >= 0]] = weight[row >= 0]
+            at, weight = at[row < 0], weight[row < 0]
+            sizes = self.starts[at + 1] - self.starts[at]
+            listed = np.arange(sizes.sum()) + np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes)
+            scores[i] = np.bincount(self.members[listed], self.weights[listed] * np.repeat(weight, sizes), scores.shape[1])
+        scores = scores.reshape(len(texts), n_blocks, BLOCK)
+        bounds = scores.max(2) + strong @ self.highest
+        every = np.arange(len(texts))[:, None]
+        first = np.argpartition(-bounds, min(FIRST_BLOCKS, n_blocks) - 1, axis=1)[:, :FIRST_BLOCKS]
+        visits = np.zeros(bounds.shape, bool)
+        visits[every, first] = True
+        self._add_common(scores, strong, visits)
+        least = np.maximum(np.partition(scores[every, first].reshape(len(texts), -1), -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] - 1e-5, 1e-9)
+        rest = (bounds >= least[:, None]) & ~visits
+        self._add_common(scores, strong, rest)
+        found = []
+        for own, visited, at_least in zip(scores, visits | rest, least):
+            block, place = np.nonzero((own >= at_least) & visited[:, None])
+            rows, cosines = block * BLOCK + place, own[block, place].astype(float).round(5)
+            best = np.lexsort((rows, -cosines))[:NEIGHBOURS]
+            found.append((rows[best], cosines[best]))
+        return found
+
+    def _add_common(self, scores: np.ndarray, strong: np.ndarray, visits: np.ndarray) -> None:
+        """Complete the cosines of the blocks that each text visits."""
+        for block in np.flatnonzero(visits.any(0)):
+            texts = np.flatnonzero(visits[:, block])
+            scores[texts, block] += strong[texts] @ self.common[block]
+
+    def votes(self, words: Words, seen: np.ndarray) -> Iterator[tuple[int, float, list[str]]]:
+        """(text number, score, ids of the nearest examples) of the texts that have known terms."""
+        known = self.vectors(words, seen)
+        for start in range(0, len(known), TEXTS_TOGETHER):
+            part = known[start : start + TEXTS_TOGETHER]
+            for (i, _, _), (rows, cosines) in zip(part, self.nearest([(at, weight) for _, at, weight in part])):
+                yield i, float((cosines @ self.labels[rows] + self.rate) / (cosines.sum() + 1)), [self.ids[j] for j in rows[:3]]
 
 
 def without_copies(rows: pd.DataFrame) -> pd.DataFrame:
@@ -120,12 +151,9 @@ def without_copies(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[kept].reset_index(drop=True)
 
 
-def fit_examples(rows: pd.DataFrame) -> Examples:
-    """Choose the terms that mark toxic examples and index the examples that have any."""
-    rows = without_copies(rows)
-    label = rows.label.to_numpy(int)
+def toxic_marks(texts: list[str], label: np.ndarray) -> np.ndarray:
+    """Sorted hashes of the terms that stand in toxic texts more often than chance allows."""
     n_toxic, n_clean = int(label.sum()), int((label == 0).sum())
-    texts = rows.text.tolist()
     tables = np.zeros((2, 1 << 22), np.int32)
 
     def distinct(chosen: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -155,33 +183,54 @@ def fit_examples(rows: pd.DataFrame) -> Examples:
     keys, at = np.unique(found, return_inverse=True)
     toxic, clean = (np.bincount(at, n, len(keys)).astype(int) for n in numbers)
     strength = signal(toxic, clean, n_toxic, n_clean)
-    best = np.sort(np.argsort(-strength, kind="stable")[: min(MAX_TERMS, int((strength >= least).sum()))])
-    model = Examples(keys[best], np.log(1 + len(rows) / np.maximum(1, (toxic + clean)[best])), np.empty(0), np.empty(0), np.empty(0), [], 0.0, n_toxic / max(1, len(rows)))
-    seen, matrix, which = model.seen(), [], []
+    return keys[strength >= least]
+
+
+def fit_examples(rows: pd.DataFrame) -> Examples:
+    """Index all words of the examples, and the word beginnings that mark toxic ones."""
+    rows = without_copies(rows)
+    label, texts = rows.label.to_numpy(int), rows.text.tolist()
+    marks = toxic_marks(texts, label)
+    keys = np.unique(np.concatenate([marks, *(np.unique(words.hashes) for words in slices(texts))]))
+    seen, parts = seen_parts(keys), [np.empty((3, 0), np.int32)]
     for words in slices(texts):
-        for text, terms_at, weight in model.vectors(words, seen):
-            row = np.zeros(len(best), np.float32)
-            row[terms_at] = weight
-            matrix.append(row)
-            which.append(words.first + text)
-    weights = np.array(matrix, np.float32).reshape(len(which), len(best))
-    order = np.lexsort((np.arange(len(which)), weights.argmax(1) if weights.size else np.zeros(len(which))))  # alike ones share blocks
-    which = np.array(which, int)[order]
-    rest = np.ones(len(rows), bool)
-    rest[which] = False
-    model.weights, model.labels, model.ids = np.ascontiguousarray(weights[order].T), label[which], rows.id.iloc[which].tolist()
-    blocks = [model.weights[:, i : i + BLOCK].max(1) for i in range(0, len(which), BLOCK)]
-    model.highest = np.array(blocks).T if blocks else np.zeros((len(best), 0))
-    model.rest = float((label[rest].sum() + model.rate) / (rest.sum() + 1))
-    return model
+        owner, at, counts = counted(words, seen, keys)
+        parts.append(np.array([owner + words.first, at, counts], np.int32))
+    owner, at, counts = np.concatenate(parts, axis=1)
+    texts_with = np.bincount(at, minlength=len(keys))
+    idf = np.log(1 + len(rows) / np.maximum(1, texts_with)) * np.where(np.isin(keys, marks), EMPHASIS, 1)
+    weight = (1 + np.log(counts)) * idf[at]
+    weight /= np.sqrt(np.bincount(owner, weight**2, len(rows)))[owner]
+
+    often = texts_with > COMMON_FROM * len(rows)
+    row = np.where(often, np.cumsum(often) - 1, -1)
+    dense = often[at]
+    main = np.full(len(rows), -1)  # the weightiest common term: examples alike in it share blocks, which keeps languages apart
+    by_weight = np.flatnonzero(dense)[np.argsort(weight[dense], kind="stable")]
+    main[owner[by_weight]] = at[by_weight]
+    order = np.lexsort((np.arange(len(rows)), main))
+    place = np.empty(len(rows), int)
+    place[order] = np.arange(len(rows))
+    owner = place[owner]
+
+    common = np.zeros((-(-len(rows) // BLOCK), int(often.sum()), BLOCK), np.float32)
+    common[owner[dense] // BLOCK, row[at[dense]], owner[dense] % BLOCK] = weight[dense]
+    listed = np.flatnonzero(~dense)[np.argsort(at[~dense], kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.where(often, 0, texts_with))])
+    rate = float(label.sum() / max(1, len(rows)))
+    empty = np.bincount(owner, minlength=len(rows))[place] == 0
+    rest = float((label[empty].sum() + rate) / (empty.sum() + 1))
+    return Examples(
+        keys, idf, starts, owner[listed].astype(np.int32), weight[listed].astype(np.float32), row, common, common.max(2).T.copy(), label[order], rows.id.iloc[order].tolist(), rest, rate
+    )
 
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic"):
     """A function of a text column that gives struct(score, evidence), fitted on the labelled documents of docs.
 
     The score is the cosine-weighted vote of the 25 nearest examples, drawn towards the overall rate of toxic labels by
-    one vote; evidence has the ids of the nearest three. Null and empty texts, and texts without any term, score as
-    the labelled texts without terms. Without labels every score is 0.
+    one vote; evidence has the ids of the nearest three. Null and empty texts, and texts without any word of an example,
+    score as the labelled texts without words. Without labels every score is 0.
     """
     model = fitted(labelled_examples(docs, labels, label, doc_id, text), fit_examples)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -189,12 +238,12 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     @F.pandas_udf("score double, evidence array<string>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         examples = shared.value
-        seen = examples.seen()
+        seen = seen_parts(examples.keys)
         for texts in batches:
             scores, evidence = np.full(len(texts), examples.rest), [[] for _ in range(len(texts))]
             for words in slices(texts):
-                for i, at, weight in examples.vectors(words, seen):
-                    scores[words.first + i], evidence[words.first + i] = examples.vote(at, weight)
+                for i, vote, nearest in examples.votes(words, seen):
+                    scores[words.first + i], evidence[words.first + i] = vote, nearest
             yield pd.DataFrame({"score": scores, "evidence": evidence})
 
     return score.asNondeterministic()  # else Spark may run it once for a filter and once more for the columns

@@ -219,14 +219,29 @@ def test_toxicity_on_held_out_documents(spark, data_root):
 
 
 def test_nearest_examples_equal_a_full_search():
-    texts = [" ".join(passage(12) + ["bad", "vile", "foul"][: i % 4]) for i in range(600)]  # made-up marks of a class
+    texts = [" ".join(["the"] * (i % 3) + passage(12) + ["bad", "vile", "foul"][: i % 4]) for i in range(600)]  # made-up marks of a class
     model = toxicity.fit_examples(pd.DataFrame({"id": [str(i) for i in range(600)], "text": texts, "label": [int(i % 4 > 0) for i in range(600)]}))
-    assert len(model.keys)
-    for part in words.slices(texts[:80]):
-        for _, at, weight in model.vectors(part, model.seen()):
-            scores = weight @ model.weights[at]
-            best = np.sort(scores[scores > 0])[::-1][: toxicity.NEIGHBOURS]
-            np.testing.assert_allclose(model.nearest(at, weight)[1], best, atol=1e-5)
+    seen = toxicity.seen_parts(model.keys)
+    assert (model.row >= 0).any() and (model.row < 0).any()  # common and rare terms are both searched
+    vectors = np.zeros((600, len(model.keys)))
+    for part in words.slices(texts):
+        for i, at, weight in model.vectors(part, seen):
+            vectors[part.first + i, at] = weight
+    some = [*range(0, 600, 7)]
+    found = model.nearest([(np.flatnonzero(v), v[np.flatnonzero(v)]) for v in vectors[some]])
+    for i, (rows, cosines) in zip(some, found):
+        every = vectors[[int(n) for n in model.ids]] @ vectors[i]
+        np.testing.assert_allclose(cosines, np.sort(every[every > 0])[::-1][: toxicity.NEIGHBOURS], atol=2e-5)
+        np.testing.assert_allclose(every[rows], cosines, atol=2e-5)
+
+
+def test_every_text_with_a_known_word_has_evidence(spark):
+    """Made-up texts without any word that marks a label."""
+    docs = frame(spark, ["one quiet morning by the sea", "another evening in town", "sea", "unheard", "", None])
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, toxic int")
+    got = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(docs, labels).collect()}
+    assert [got[i].evidence for i in range(6)] == [["0"], ["1"], ["0"], [], [], []]
+    assert got[0].score < 0.5 < got[1].score and got[3].score == got[4].score == got[5].score
 
 
 def test_quality_on_held_out_documents(spark, data_root):
