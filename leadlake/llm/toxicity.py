@@ -68,6 +68,19 @@ def seen_parts(keys: np.ndarray) -> np.ndarray:
     return table
 
 
+@dataclass
+class Lists:
+    """For each term the examples that have it and how often: all that the index is made of, in a third of its size."""
+
+    keys: np.ndarray  # sorted hashes of all terms
+    marks: np.ndarray  # whether each term marks toxic examples
+    sizes: np.ndarray  # how many examples have it
+    members: np.ndarray
+    counts: np.ndarray
+    labels: np.ndarray
+    ids: list[str]
+
+
 @dataclass
 class Examples:
     """An inverted index of labelled examples, and what texts without any known term are like."""
@@ -186,8 +199,8 @@ def toxic_marks(texts: list[str], label: np.ndarray) -> np.ndarray:
     return keys[strength >= least]
 
 
-def fit_examples(rows: pd.DataFrame) -> Examples:
-    """Index all words of the examples, and the word beginnings that mark toxic ones."""
+def list_examples(rows: pd.DataFrame) -> Lists:
+    """List the examples of every word, and of the word beginnings that mark toxic ones."""
     rows = without_copies(rows)
     label, texts = rows.label.to_numpy(int), rows.text.tolist()
     marks = toxic_marks(texts, label)
@@ -197,32 +210,35 @@ def fit_examples(rows: pd.DataFrame) -> Examples:
         owner, at, counts = counted(words, seen, keys)
         parts.append(np.array([owner + words.first, at, counts], np.int32))
     owner, at, counts = np.concatenate(parts, axis=1)
-    texts_with = np.bincount(at, minlength=len(keys))
-    idf = np.log(1 + len(rows) / np.maximum(1, texts_with)) * np.where(np.isin(keys, marks), EMPHASIS, 1)
-    weight = (1 + np.log(counts)) * idf[at]
-    weight /= np.sqrt(np.bincount(owner, weight**2, len(rows)))[owner]
-
-    often = texts_with > COMMON_FROM * len(rows)
-    row = np.where(often, np.cumsum(often) - 1, -1)
-    dense = often[at]
-    main = np.full(len(rows), -1)  # the weightiest common term: examples alike in it share blocks, which keeps languages apart
-    by_weight = np.flatnonzero(dense)[np.argsort(weight[dense], kind="stable")]
-    main[owner[by_weight]] = at[by_weight]
+    sizes = np.bincount(at, minlength=len(keys))
+    by_number = np.lexsort((sizes[at] * counts, owner))
+    main = np.full(len(rows), -1)  # the most usual term of each example: those alike in it share blocks, which keeps languages apart
+    main[owner[by_number]] = at[by_number]
     order = np.lexsort((np.arange(len(rows)), main))
-    place = np.empty(len(rows), int)
+    place = np.empty(len(rows), np.min_scalar_type(len(rows)))
     place[order] = np.arange(len(rows))
-    owner = place[owner]
+    by_term = np.argsort(at, kind="stable")
+    counts = counts[by_term].astype(np.min_scalar_type(counts.max(initial=0)))
+    return Lists(keys, np.isin(keys, marks), sizes.astype(np.min_scalar_type(len(rows))), place[owner[by_term]], counts, label[order], rows.id.iloc[order].tolist())
 
-    common = np.zeros((-(-len(rows) // BLOCK), int(often.sum()), BLOCK), np.float32)
-    common[owner[dense] // BLOCK, row[at[dense]], owner[dense] % BLOCK] = weight[dense]
-    listed = np.flatnonzero(~dense)[np.argsort(at[~dense], kind="stable")]
-    starts = np.concatenate([[0], np.cumsum(np.where(often, 0, texts_with))])
-    rate = float(label.sum() / max(1, len(rows)))
-    empty = np.bincount(owner, minlength=len(rows))[place] == 0
-    rest = float((label[empty].sum() + rate) / (empty.sum() + 1))
-    return Examples(
-        keys, idf, starts, owner[listed].astype(np.int32), weight[listed].astype(np.float32), row, common, common.max(2).T.copy(), label[order], rows.id.iloc[order].tolist(), rest, rate
-    )
+
+def indexed(lists: Lists) -> Examples:
+    """The index of the listed examples, with TF-IDF weights of length 1 for each."""
+    n, sizes, owner = len(lists.ids), lists.sizes.astype(int), lists.members.astype(np.int32)
+    idf = np.log(1 + n / np.maximum(1, sizes)) * np.where(lists.marks, EMPHASIS, 1)
+    weight = ((1 + np.log(lists.counts, dtype=np.float32)) * np.repeat(idf, sizes)).astype(np.float32)
+    length = np.sqrt(np.bincount(owner, weight**2, n))
+    weight /= np.where(length > 0, length, 1).astype(np.float32)[owner]
+
+    often = sizes > COMMON_FROM * n
+    row = np.where(often, np.cumsum(often) - 1, -1)
+    dense = np.repeat(often, sizes)
+    common = np.zeros((-(-n // BLOCK), int(often.sum()), BLOCK), np.float32)
+    common[owner[dense] // BLOCK, np.repeat(row[often], sizes[often]), owner[dense] % BLOCK] = weight[dense]
+    starts = np.concatenate([[0], np.cumsum(np.where(often, 0, sizes))])
+    empty, rate = length == 0, float(lists.labels.sum() / max(1, n))
+    rest = float((lists.labels[empty].sum() + rate) / (empty.sum() + 1))
+    return Examples(lists.keys, idf, starts, owner[~dense], weight[~dense], row, common, common.max(2).T.copy(), lists.labels, lists.ids, rest, rate)
 
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic"):
@@ -232,12 +248,12 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     one vote; evidence has the ids of the nearest three. Null and empty texts, and texts without any word of an example,
     score as the labelled texts without words. Without labels every score is 0.
     """
-    model = fitted(labelled_examples(docs, labels, label, doc_id, text), fit_examples)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    lists = fitted(labelled_examples(docs, labels, label, doc_id, text), list_examples)
+    shared = docs.sparkSession.sparkContext.broadcast(lists)
 
     @F.pandas_udf("score double, evidence array<string>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        examples = shared.value
+        examples = indexed(shared.value)
         seen = seen_parts(examples.keys)
         for texts in batches:
             scores, evidence = np.full(len(texts), examples.rest), [[] for _ in range(len(texts))]

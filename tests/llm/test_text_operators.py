@@ -220,7 +220,7 @@ def test_toxicity_on_held_out_documents(spark, data_root):
 
 def test_nearest_examples_equal_a_full_search():
     texts = [" ".join(["the"] * (i % 3) + passage(12) + ["bad", "vile", "foul"][: i % 4]) for i in range(600)]  # made-up marks of a class
-    model = toxicity.fit_examples(pd.DataFrame({"id": [str(i) for i in range(600)], "text": texts, "label": [int(i % 4 > 0) for i in range(600)]}))
+    model = toxicity.indexed(toxicity.list_examples(pd.DataFrame({"id": [str(i) for i in range(600)], "text": texts, "label": [int(i % 4 > 0) for i in range(600)]})))
     seen = toxicity.seen_parts(model.keys)
     assert (model.row >= 0).any() and (model.row < 0).any()  # common and rare terms are both searched
     vectors = np.zeros((600, len(model.keys)))
