@@ -8,7 +8,6 @@ are tied by smoothness edges. The minimum cut separates content from the rest.
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -20,7 +19,7 @@ from pyspark.sql.types import StringType
 #: Elements whose content is no text of the page.
 SILENT = "script style noscript template svg math iframe object video audio canvas title textarea select"
 #: Elements that hold no article text.
-ASIDE_TAGS = frozenset("nav footer aside form menu button dialog fieldset figcaption".split())
+ASIDE_TAGS = frozenset("nav footer aside form menu button dialog fieldset".split())
 #: Words in class, id and role that mark parts beside the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline captcha comment comments complementary consent contentinfo cookie cookies "
@@ -28,19 +27,28 @@ ASIDE_WORDS = frozenset(
     "pager pagination popup promo promotion recommended related reply replies respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription tags toolbar widget".split()
 )
+#: Those of them that hold even for an article element within: a reader's comment or a teaser often is one.
+LISTED_WORDS = frozenset("comment comments disqus promo promotion recommended related replies reply respond sponsor sponsored".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CLOSED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(SILENT.split()) + r")\b.*?(?:</\1\s*+>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math|object|video|audio|canvas|template)(?=[\s/])(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+(?<=/)>|<("
+    + "|".join(SILENT.split())
+    + r")(?=[\s/>]).*?(?:</\1\s*+>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _WORDS = re.compile(r"[a-z]+")
+#: Names that only tell what a part contains or lacks, and a section of papers.
+_NO_MARK = re.compile(r"\b(?:has|with|without|no)-[\w-]+|\brelated-work\w*")
+LISTED = 2
 CERTAIN = 1e9
+LEAST_FLOW = 1e-9
 NEXT_WEIGHT, PARENT_WEIGHT = 1.0, 1.5
 
 
@@ -56,7 +64,7 @@ class Block:
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in their order, with character references decoded and white space made single."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool, int, int]] = [("", 0, False, False, 0, 0)]  # the last two: its number, and the place of the nearest block element
+    stack: list[tuple[str, int, int, bool, int, int]] = [("", 0, 0, False, 0, 0)]  # the last two: its number, and the place of the nearest block element
     opened: dict[str, list[tuple[int, int, bool]]] = {}  # by name: place and number of the element on the stack that is or holds it, and whether it is
     parts: list[str] = []
     links = linked = at = number = 0
@@ -66,7 +74,7 @@ def blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         if text:
             _, parent, beside, article, _, _ = stack[-1]
-            found.append(Block(text, parent, beside, article, linked))
+            found.append(Block(text, parent, beside > 0, article, linked))
         parts.clear()
         linked = 0
 
@@ -114,7 +122,9 @@ def blocks(html: str) -> list[Block]:
             number += 1
             _, _, beside, article, _, around = stack[-1]
             inside = article or name in ARTICLE_TAGS or bool(attributes) and name not in ("html", "body") and not _words(attributes).isdisjoint(ARTICLE_WORDS)
-            beside = beside or name in ASIDE_TAGS or name == "header" and not article or bool(attributes) and _beside(name, attributes)
+            if name in ARTICLE_TAGS and beside != LISTED:
+                beside = 0
+            beside = max(beside, LISTED if name in ASIDE_TAGS else name == "header" and not article, attributes and _beside(name, attributes) or 0)
             opened.setdefault(name, []).append((len(stack), number, True))
             stack.append((name, number if name not in ("p", "li") else stack[-1][1], beside, inside, number, around if name in INLINE else len(stack)))
         elif name == "br":
@@ -125,11 +135,15 @@ def blocks(html: str) -> list[Block]:
 
 
 def _words(attributes: str) -> set[str]:
-    return {w for value in _MARKS.findall(attributes) for w in _WORDS.findall(value.lower())}
+    return {w for value in _MARKS.findall(attributes) for w in _WORDS.findall(_NO_MARK.sub(" ", value.lower()))}
 
 
-def _beside(name: str, attributes: str) -> bool:
-    return name not in ("html", "body", *ARTICLE_TAGS) and not _words(attributes).isdisjoint(ASIDE_WORDS)
+def _beside(name: str, attributes: str) -> int:
+    """0, or 1 for an element marked as beside the article, or LISTED if that holds for articles within it too."""
+    if name in ("html", "body") or name in ARTICLE_TAGS or name in HEADINGS:
+        return 0
+    marks = _words(attributes) & ASIDE_WORDS
+    return LISTED if marks & LISTED_WORDS else int(bool(marks))
 
 
 def costs(own: list[Block]) -> tuple[float, float]:
@@ -152,29 +166,40 @@ def content_side(capacities: list[tuple[float, float]], edges: list[tuple[int, i
         rest[b][a] = rest[b].get(a, 0) + weight
     supply = [max(0.0, c - b) for c, b in capacities]  # flow straight through a node needs no search
     demand = [max(0.0, b - c) for c, b in capacities]
-    while True:
-        came: dict[int, int] = {i: -1 for i in range(n) if supply[i] > 1e-9}
-        queue, goal = deque(came), -1
-        while queue:
-            a = queue.popleft()
-            if demand[a] > 1e-9:
-                goal = a
-                break
+    while True:  # each round fills all shortest ways from the nodes with supply at once
+        level = {i: 0 for i in range(n) if supply[i] > LEAST_FLOW}
+        queue, wanted = list(level), False
+        for a in queue:
+            wanted = wanted or demand[a] > LEAST_FLOW
             for b, left in rest[a].items():
-                if left > 1e-9 and b not in came:
-                    came[b] = a
+                if left > LEAST_FLOW and b not in level:
+                    level[b] = level[a] + 1
                     queue.append(b)
-        if goal < 0:
-            return [i in came for i in range(n)]
-        path = [goal]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min([supply[path[-1]], demand[goal], *(rest[a][b] for b, a in zip(path, path[1:]))])
-        supply[path[-1]] -= flow
-        demand[goal] -= flow
-        for b, a in zip(path, path[1:]):
-            rest[a][b] -= flow
-            rest[b][a] = rest[b].get(a, 0) + flow
+        if not wanted:
+            return [i in level for i in range(n)]
+        ways = {a: [b for b in rest[a] if level.get(b) == level[a] + 1] for a in queue}
+        for start in (a for a in queue if level[a] == 0):
+            path = [start]
+            while path and supply[start] > LEAST_FLOW:
+                a = path[-1]
+                if demand[a] > LEAST_FLOW:
+                    steps = list(zip(path, path[1:]))
+                    flow = min([supply[start], demand[a], *(rest[x][y] for x, y in steps)])
+                    supply[start] -= flow
+                    demand[a] -= flow
+                    for x, y in steps:
+                        rest[x][y] -= flow
+                        rest[y][x] += flow
+                    full = next((k for k, (x, y) in enumerate(steps) if rest[x][y] <= LEAST_FLOW), len(steps))
+                    del path[full + 1 :]
+                elif ways[a] and rest[a][ways[a][-1]] > LEAST_FLOW:
+                    path.append(ways[a][-1])
+                elif ways[a]:
+                    ways[a].pop()
+                else:  # nothing leads on from here in this round
+                    path.pop()
+                    if path:
+                        ways[path[-1]].pop()
 
 
 def main_text(html: str | None) -> str:

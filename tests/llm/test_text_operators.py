@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -358,6 +359,28 @@ def test_marks_end_with_their_element():
     assert main_text.main_text(f'<article><p><span class="byline">By <span>X</span> of Y</span>{body}</p></article>') == body.strip()
 
 
+def test_no_page_form_loses_its_article():
+    body = "A sentence of the story goes here, long enough to count. " * 6
+    story, whole = f"<article><p>{body}</p></article>", body.strip()
+    for page in (
+        f'<div class="wrapper has-sidebar">{story}</div>',
+        f'<div class="sidebar-layout">{story}</div>',
+        f'<svg class="i"/>{story}',
+        f"<video-player>{story}</video-player>",
+        f'{story}<section class="comments"><article><p>{body}</p></article></section>',
+    ):
+        assert main_text.main_text(page) == whole, page[:40]
+    assert main_text.main_text(f'<article><h1 class="entry-header">Title</h1><p>{body}</p><figure><figcaption>A view.</figcaption></figure></article>') == f"Title {whole} A view."
+    assert main_text.main_text(f'<article><p>{body}</p><section id="related-work"><p>{body}</p></section></article>') == f"{whole} {whole}"
+
+
+def test_long_pages_take_little_time():
+    parts = [f"<div><p>{'Some words of a story. ' * (i % 9)}x</p></div>" for i in range(20_000)]
+    began = time.process_time()
+    assert main_text.main_text("<div>" + "".join(parts) + "</div>")
+    assert time.process_time() - began < 10
+
+
 def test_cut_is_the_cheapest_of_all():
     for _ in range(200):
         n = RNG.randint(1, 6)
