@@ -31,15 +31,16 @@ def normalised(line: Column) -> Column:
 def reply_ordered(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """One row per message: conversation, position, turn, role, text, reply_to, thread, n_quoted and chat.
 
-    text has the message's own lines; reply_to is the turn whose lines it quotes, or null; thread is the turn that
-    began its chain of replies. position counts from 0 by thread, then turn, so a reply stands after its original.
-    chat is the message as a line of a training example. A quoted line that no earlier turn wrote only goes. Null and
-    empty texts stay as empty messages; null turns come first; repeated rows are kept as messages of their own.
+    text has the message's own lines: all but those quoted from an earlier turn. Lines behind ">" that no earlier turn
+    wrote, such as code prompts or words of others, stay; n_quoted counts the lines that went. reply_to is the turn whose
+    lines it quotes, or null; thread is the turn that began its chain of replies. position counts from 0 by thread, then
+    turn, so a reply stands after its original. chat is the message as a line of a training example. Null and empty texts
+    stay as empty messages; null turns come first; repeated rows are kept as messages of their own.
     """
     checkpoint_root(messages.sparkSession)
     rows = messages.select(F.col(conversation).alias("c"), F.col(turn).alias("t"), F.col(role).alias("r"), F.coalesce(F.col(text), F.lit("")).alias("x"))
     lines = F.split("x", r"\r?\n")
-    parsed = rows.withColumn("own", F.trim(F.array_join(F.filter(lines, lambda s: quote_level(s) == 0), "\n"))).withColumn(
+    parsed = rows.withColumn(
         "quoted", F.filter(F.transform(lines, lambda s: F.struct(quote_level(s).alias("level"), F.xxhash64(normalised(s)).alias("hash"), (normalised(s) != "").alias("some"))), lambda s: (s["level"] > 0) & s["some"])
     )
     quotes = parsed.where(F.size("quoted") > 0).select("c", "t", F.explode("quoted").alias("q")).select("c", F.col("t").alias("by"), "q.level", "q.hash").distinct()
@@ -56,19 +57,30 @@ def reply_ordered(messages: DataFrame, conversation: str = "conv_id", turn: str
     replies = (
         sources.where("t is not null")
         .groupBy("c", "by")
-        .agg(F.min(F.struct("level", (-F.col("t")).alias("back"))).alias("nearest"))
-        .select("c", F.col("by").alias("t"), (-F.col("nearest.back")).alias("reply_to"))
+        .agg(F.min(F.struct("level", (-F.col("t")).alias("back"))).alias("nearest"), F.collect_set("hash").alias("known"))  # of one message's lines
+        .select("c", F.col("by").alias("t"), (-F.col("nearest.back")).alias("reply_to"), "known")
         .checkpoint()
     )
-    threads = replies.withColumnRenamed("reply_to", "thread")
+    threads = replies.select("c", "t", F.col("reply_to").alias("thread"))
     while True:  # each round doubles the length of the chains that are followed
         further = threads.select("c", F.col("t").alias("thread"), F.col("thread").alias("further"))
         moved = threads.join(further, ["c", "thread"], "left").select("c", "t", F.coalesce("further", "thread").alias("thread"), F.col("further").isNotNull().alias("moved")).checkpoint()
         threads = moved.drop("moved")
         if moved.where("moved").isEmpty():
             break
+    # an empty line behind ">" belongs to the quote around it
+    stays = F.filter(lines, lambda s: (quote_level(s) == 0) | (normalised(s) != "") & ~F.array_contains("known", F.xxhash64(normalised(s))))
+    own = F.when(F.col("known").isNull(), F.col("x")).otherwise(F.array_join(stays, "\n"))
+    n_quoted = F.size(F.filter("quoted", lambda q: F.array_contains("known", q["hash"])))
     linked = parsed.join(replies, ["c", "t"], "left").join(threads, ["c", "t"], "left").select(
-        "c", "t", "r", "own", "reply_to", F.coalesce("thread", "t").alias("thread"), F.size("quoted").alias("n_quoted"), F.lit(True).alias("every")
+        "c",
+        "t",
+        "r",
+        F.trim(F.regexp_replace(own, r"\r\n", "\n")).alias("own"),
+        "reply_to",
+        F.coalesce("thread", "t").alias("thread"),
+        F.when(F.col("known").isNull(), 0).otherwise(n_quoted).alias("n_quoted"),
+        F.lit(True).alias("every"),
     )
     numbered = running_count(linked, ["c", "thread", "t", "r", "own"], "every", "number")
     firsts = numbered.groupBy(F.col("c").alias("of")).agg(F.min("number").alias("first"))

@@ -311,11 +311,26 @@ def test_replies_follow_their_originals_without_quotes(spark):
         (1, 1, 1, "Fine.", 0, 0),
         (1, 2, 3, "Great", 1, 0),
         (1, 3, 2, "Something else", None, 2),
-        (1, 4, 4, "Ok", None, 4),
+        (1, 4, 4, "> nobody wrote this\nOk", None, 4),
         (2, 0, 0, "", None, 0),
     ]
 
 
+def test_lines_that_nobody_else_wrote_stay(spark):
+    """Made-up turns with code prompts, words of others and a real quote among them."""
+    rows = [
+        (1, 0, "user", "How do I print one?\nThanks"),
+        (1, 1, "assistant", "> How do I print one?\n>\nLike this:\n>>> print(1)\n> Simple is better."),
+        (1, 2, "user", "> Words of a book\r\n\r\nI like it"),
+    ]
+    got = quotes.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
+    assert [(r.text, r.reply_to, r.n_quoted) for r in got] == [
+        ("How do I print one?\nThanks", None, 0),
+        ("Like this:\n>>> print(1)\n> Simple is better.", 0, 1),
+        ("> Words of a book\n\nI like it", None, 0),
+    ]
+
+
 def test_replies_go_to_the_latest_writer_of_a_common_line(spark):
     """A made-up long conversation in which most turns write or quote the same line."""
     rng, last, rows, want = np.random.default_rng(4), {}, [], {}
