@@ -1,7 +1,8 @@
 """Intake and event outbox over arriving form posts.
 
-The stream's state holds one flag per lead id, set once the id is decided, so no micro-batch reads
-what earlier ones wrote. Each micro-batch (id ``e``) is handled as batch ``e`` of batch-committed
+The stream's state counts the posts of each lead id, a plain streaming aggregate, so no micro-batch reads
+what earlier ones wrote: an id with more posts than the micro-batch has was decided before. Each
+micro-batch (id ``e``) is handled as batch ``e`` of batch-committed
 tables: row counts per lead id, decisions of lead ids not decided before, accepted new leads,
 rejects with keyed codes, and optionally the outbox events of newly accepted leads. A replayed
 micro-batch starts from the same state, finds its batches committed and writes nothing twice; a
@@ -10,25 +11,18 @@ batch lost half-way is completed with the same content.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from leadlake.functions.crypto import session_key
 from leadlake.operators.posts import decide
 from leadlake.plans.events import OUTBOX, fanout, outbox_rows
 from leadlake.plans.intake import DECISION_COLUMNS, IntakeStore, coded, merged_rows, reject_rows
-from leadlake.schemas import SUBMISSIONS
 from leadlake.session import checkpoint_root
 from leadlake.sources import read_stream
 from leadlake.sources.store import FolderTable
-from leadlake.streaming.common import cast_to, for_pandas, run_to_end
+from leadlake.streaming.common import run_to_end, state_on_disk
 
 DECISIONS = T.StructType(
     [
@@ -42,10 +36,6 @@ DECISIONS = T.StructType(
 COUNTS = T.StructType([T.StructField("lead_id", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-# Per-key functions run in Python workers; ship them by value so workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 class StreamIntakeStore(IntakeStore):
     def __init__(self, spark: SparkSession, path: str, base_leads: DataFrame):
         super().__init__(spark, path, base_leads)
@@ -54,18 +44,16 @@ class StreamIntakeStore(IntakeStore):
         self.outbox = FolderTable(spark, f"{self.path}/outbox", OUTBOX)
 
 
-def with_known(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The posts of one lead id as they come, with whether an earlier micro-batch has decided it."""
-    known = state.exists
-    if not known:
-        state.update((True,))
-    for rows in batches:
-        yield rows.assign(known=known)
+def with_counts(posts: DataFrame) -> DataFrame:
+    """The posts of a stream, and beside them a row per lead id of the micro-batch with ``n_so_far``, its posts since the stream began."""
+    return posts.unionByName(posts.groupBy("lead_id").agg(F.count(F.lit(1)).alias("n_so_far")), allowMissingColumns=True)
 
 
 def handle_batch(store: StreamIntakeStore, batch: DataFrame, batch_id: str, key: bytes, settings: DataFrame | None) -> None:
-    """Write one micro-batch of posts marked by ``with_known``. It is read once, and always: that also saves its state."""
-    judged = coded(decide(batch, store.base_leads, F.max("known").alias("known")), key).checkpoint(eager=True)
+    """Write one micro-batch of ``with_counts``. It is read once, and always: that also saves its state."""
+    # the row with the count has no other value, so every post goes before it and is judged first
+    judged = decide(batch, store.base_leads, F.max("n_so_far").alias("n_so_far")).withColumn("n_rows", F.col("n_rows") - 1)
+    judged = coded(judged.withColumn("known", F.col("n_so_far") > F.col("n_rows")), key).checkpoint(eager=True)
     decisions = judged.where("not known")
     store.counts.write_batch(judged.select("lead_id", F.col("n_rows").alias("rows")), batch_id)
     store.leads.write_batch(merged_rows(decisions), batch_id)
@@ -87,16 +75,15 @@ def start_intake_stream(
     """Start the intake stream over the ``submissions`` files of ``source_dir``."""
     key = session_key(spark)
     checkpoint_root(spark)
-    posts = cast_to(read_stream(spark, source_dir, "submissions", max_files_per_trigger), for_pandas(SUBMISSIONS))
-    marked = T.StructType([*for_pandas(SUBMISSIONS).fields, T.StructField("known", T.BooleanType())])
-    posts = cast_to(posts.groupBy("lead_id").applyInPandasWithState(with_known, marked, "decided boolean", "append", GroupStateTimeout.NoTimeout), SUBMISSIONS)
+    posts = with_counts(read_stream(spark, source_dir, "submissions", max_files_per_trigger))
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         handle_batch(store, batch, f"{epoch_id:012d}", key, settings)
 
-    writer = posts.writeStream.foreachBatch(each).option("checkpointLocation", f"{store.path}/_progress")
+    writer = posts.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", f"{store.path}/_progress")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def intake_stream_result(store: StreamIntakeStore) -> DataFrame:

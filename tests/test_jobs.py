@@ -13,8 +13,9 @@ from leadlake.plans import analytics, events, intake, numbering
 from leadlake.schemas import SUBMISSIONS
 from leadlake.streaming import jobs
 from leadlake.streaming.aggregates import run_posts_per_hour
+from leadlake.streaming.common import run_to_end
 from leadlake.streaming.dedup import run_submit_dedup
-from leadlake.streaming.intake import intake_stream_result, run_intake_stream
+from leadlake.streaming.intake import StreamIntakeStore, intake_stream_result, run_intake_stream, start_intake_stream
 from leadlake.streaming.numbering import run_number_stream
 from leadlake.sources import read_table
 from leadlake.sources.numbering_store import NumberingStore
@@ -226,3 +227,17 @@ def test_posts_per_hour_equal_batch_once_time_has_passed(spark, tmp_path):
     hour = F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("window_start")
     want = read_table(spark, data, "submissions").groupBy(hour, "site_id", "form_variant").agg(F.count("*"), F.countDistinct("lead_id"))
     assert rows_of(got) == rows_of(want)
+
+
+def state_operators(query) -> list:
+    """What keeps the state of a stream, with its figures, from each of its micro-batches."""
+    run_to_end(query)
+    return [op for progress in query.recentProgress for op in progress["stateOperators"]]
+
+
+def test_outbox_stream_keeps_its_state_without_python(spark):
+    data = table_dir("sf0.01")
+    store = StreamIntakeStore(spark, scratch(), read_table(spark, data, "leads"))
+    kept = state_operators(start_intake_stream(spark, data, store, read_table(spark, data, "site_settings")))
+    assert {op["operatorName"] for op in kept} == {"stateStoreSave"}
+    assert rows_of(store.outbox.read()) == rows_of(events.event_outbox(spark, data))
