@@ -235,9 +235,30 @@ def state_operators(query) -> list:
     return [op for progress in query.recentProgress for op in progress["stateOperators"]]
 
 
+def made_up_posts(spark, leads: int) -> str:
+    """A folder of made-up H posts, two of each lead id a second apart."""
+    feed, start = scratch(), dt.datetime(2026, 1, 1)
+    base = dict.fromkeys(SUBMISSIONS.names) | {"form_variant": "H", "site_id": 1, "name": "n", "phone": "1", "age": "1", "line_id": "x", "q2_bank_status": "no"}
+    rows = [base | {"lead_id": f"lead-{i}", "received_at": start + dt.timedelta(seconds=s), "view_id": i} for i in range(leads) for s in (0, 1)]
+    spark.createDataFrame(rows, SUBMISSIONS).write.parquet(f"{feed}/submissions.parquet")
+    return feed
+
+
 def test_outbox_stream_keeps_its_state_without_python(spark):
     data = table_dir("sf0.01")
     store = StreamIntakeStore(spark, scratch(), read_table(spark, data, "leads"))
     kept = state_operators(start_intake_stream(spark, data, store, read_table(spark, data, "site_settings")))
     assert {op["operatorName"] for op in kept} == {"stateStoreSave"}
     assert rows_of(store.outbox.read()) == rows_of(events.event_outbox(spark, data))
+
+
+def test_intake_stream_counts_posts_of_leads_decided_before(spark):
+    """Each lead is decided by the first delivery that has it, though a later one brings an earlier post."""
+    feed, out = made_up_posts(spark, 3), scratch()
+    leads = read_table(spark, table_dir("sf0.001"), "leads")
+    store = StreamIntakeStore(spark, out, leads)
+    assert {op["operatorName"] for op in state_operators(start_intake_stream(spark, feed, store))} == {"stateStoreSave"}
+    late = dict.fromkeys(SUBMISSIONS.names) | {"form_variant": "C", "site_id": 1, "received_at": dt.datetime(2025, 1, 1)}
+    spark.createDataFrame([late | {"lead_id": "lead-1"}, late | {"lead_id": "new"}], SUBMISSIONS).write.parquet(f"{feed}/submissions-2.parquet")
+    got = intake_stream_result(run_intake_stream(spark, feed, leads, out))
+    assert rows_of(got.select("lead_id", "form_variant", "n_rows")) == [("lead-0", "H", 2), ("lead-1", "H", 3), ("lead-2", "H", 2), ("new", "C", 1)]
