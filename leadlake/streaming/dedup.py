@@ -3,34 +3,37 @@
 A row is emitted unless an earlier *emitted* row of the same key lies within the delay D before
 it (inclusive); rows are taken in event-time order with the given tie-breaks. Spark's
 ``dropDuplicatesWithinWatermark`` drops by arrival and expires by watermark, which is not this
-rule, so the rule runs in ``applyInPandasWithState``: per key the state holds the time of the
-last emitted row, and an event-time timeout removes it once the watermark is past that time
-plus D. The state is kept in the checkpoint, so a restart neither forgets nor re-emits.
+rule, so the rule runs in ``applyInPandasWithState``. A call of a Python function costs far more than
+a few rows do, so keys are dealt into buckets and a call handles all keys of one. The state of a bucket holds the time of
+the last emitted row of each key, until the watermark is past that time plus D. The state is kept in the
+checkpoint, so a restart neither forgets nor re-emits.
 
-Each key is handled by one task, as every keyed stream state is. Its rows of a micro-batch are sorted by time alone, and
+Each key is handled by one task, as every keyed stream state is. The rows of a bucket are sorted by key and time alone, and
 a binary search leads from each emitted row to the next, so a key with very many rows costs little more than its output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import sys
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-
 from leadlake.plans.events import with_destinations
 from leadlake.schemas import SUBMISSIONS
 from leadlake.sources import read_stream
 from leadlake.streaming.common import cast_to, event_time, for_pandas, run_to_end
 
-_STATE = "last_emitted_us long"
+_STATE = "keys array<string>, last_emitted_us array<long>"
+#: The state belongs to its bucket, so a stream can't go on with another number of them.
+BUCKETS = 2048
 
 # Per-key functions run in Python workers; ship them by value so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,35 +53,56 @@ def _taken(frames: list[pd.DataFrame], places: np.ndarray) -> pd.DataFrame:
 
 
 def chain_emitter(order_cols: Sequence[str], time_col: str, delay_us: int, out_cols: Sequence[str]):
-    """The per-key function of ``applyInPandasWithState`` for the dedup rule."""
+    """The function of ``applyInPandasWithState`` for the dedup rule, over the rows of a bucket of keys."""
 
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def emit(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         frames = [rows for rows in batches if len(rows)]
+        emitted = dict(zip(*state.get)) if state.exists else {}
+        codes, keys = pd.factorize(np.concatenate([rows["_key"] for rows in frames]))
         times = np.concatenate([_micros(rows[time_col]) for rows in frames])
-        order = np.argsort(times, kind="stable")
-        times = times[order]
-        last = state.get[0] if state.exists else None
-        at, chosen = 0 if last is None else np.searchsorted(times, last + delay_us, "right"), []
-        while at < len(times):  # once per emitted row: all rows within the delay are jumped over
-            last = times[at]
-            chosen.append(order[at : np.searchsorted(times, last, "right")])
-            at = np.searchsorted(times, last + delay_us, "right")
-        state.update((int(last),))
+        order = np.lexsort((times, codes))
+        codes, times = codes[order], times[order]
+        at, chosen, in_order = 0, [], times.tolist()
+        for key, end in zip(keys, np.cumsum(np.bincount(codes)).tolist()):
+            last = emitted.get(key)
+            if last is not None:
+                at = bisect_right(in_order, last + delay_us, at, end)
+            while at < end:  # once per emitted row: all rows within the delay are jumped over
+                last = in_order[at]
+                chosen.append(at)
+                at = bisect_right(in_order, last + delay_us, at, end)
+            emitted[key] = last
         watermark_ms = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(int(last // 1000 + delay_us // 1000 + 1), watermark_ms + 1))
+        emitted = {key: last for key, last in emitted.items() if last + delay_us >= watermark_ms * 1000}
+        if emitted:
+            state.update((list(emitted), list(emitted.values())))
+            state.setTimeoutTimestamp(max((max(emitted.values()) + delay_us) // 1000 + 1, watermark_ms + 1))
+        elif state.exists:
+            state.remove()
         if chosen:
-            places = np.concatenate(chosen)
-            rows = _taken(frames, places)
-            if len(places) > len(chosen):  # the other columns decide among equal times
-                rows = rows.sort_values(list(order_cols), na_position="last", kind="mergesort").drop_duplicates(time_col)
+            moment = np.cumsum(np.r_[0, (np.diff(codes) != 0) | (np.diff(times) != 0)])  # one number for the rows of a key at one time
+            taken = np.zeros(moment[-1] + 1, bool)
+            taken[moment[chosen]] = True
+            rows = _taken(frames, order[taken[moment]])
+            if len(rows) > len(chosen):  # the other columns decide among equal times
+                tied = rows.duplicated(["_key", time_col], keep=False)
+                firsts = rows[tied].sort_values(list(order_cols), na_position="last", kind="mergesort").drop_duplicates(["_key", time_col])
+                rows = pd.concat([rows[~tied], firsts])
             yield rows[list(out_cols)]
 
     return emit
 
 
+def _deduped(rows: DataFrame, keys: Sequence[str], emit, schema: T.StructType | str) -> DataFrame:
+    """``rows`` as ``emit`` lets them through, which gets them by buckets of keys."""
+    keyed = rows.withColumn("_key", F.to_json(F.array(*[F.col(key).cast("string") for key in keys])))
+    buckets = keyed.withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(BUCKETS)))
+    return buckets.groupBy("_bucket").applyInPandasWithState(emit, schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
 def start_submit_dedup(spark: SparkSession, source_dir: str, out_dir: str, delay_minutes: float = 10, lateness_minutes: float = 10,
                        max_files_per_trigger: int | None = None):
     """Emit submissions rows except repeats of a lead id within ``delay_minutes`` of its last emitted row."""
@@ -87,7 +111,7 @@ def start_submit_dedup(spark: SparkSession, source_dir: str, out_dir: str, delay
     posts = posts.withColumn("_event_time", event_time("received_at")).withWatermark("_event_time", f"{int(lateness_minutes * 60)} seconds")
     order = ["received_at"] + [c for c in cols if c not in ("lead_id", "received_at")]
     emit = chain_emitter(order, "received_at", int(delay_minutes * 60_000_000), cols)
-    deduped = cast_to(posts, for_pandas(SUBMISSIONS)).groupBy("lead_id").applyInPandasWithState(emit, for_pandas(SUBMISSIONS), _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    deduped = _deduped(cast_to(posts, for_pandas(SUBMISSIONS)), ["lead_id"], emit, for_pandas(SUBMISSIONS))
     return (
         cast_to(deduped, SUBMISSIONS).writeStream.format("parquet").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")
         .trigger(availableNow=True).start()
@@ -111,7 +135,7 @@ def start_first_view(spark: SparkSession, source_dir: str, settings: DataFrame,
     ).select("session_id", "destination_id", "view_id", "loaded_at")
     per_dest = per_dest.withColumn("_event_time", event_time("loaded_at")).withWatermark("_event_time", f"{int(lateness_minutes * 60)} seconds")
     emit = chain_emitter(["loaded_at", "view_id"], "loaded_at", int(delay_minutes * 60_000_000), ["session_id", "destination_id", "view_id", "loaded_at"])
-    out = per_dest.groupBy("session_id", "destination_id").applyInPandasWithState(emit, FIRST_VIEW, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    out = _deduped(per_dest, ["session_id", "destination_id"], emit, FIRST_VIEW)
     return (
         out.writeStream.format("parquet").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")
         .trigger(availableNow=True).start()

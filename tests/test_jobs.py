@@ -14,7 +14,7 @@ from leadlake.schemas import SUBMISSIONS
 from leadlake.streaming import jobs
 from leadlake.streaming.aggregates import run_posts_per_hour
 from leadlake.streaming.common import run_to_end
-from leadlake.streaming.dedup import run_submit_dedup
+from leadlake.streaming.dedup import BUCKETS, run_submit_dedup, start_first_view
 from leadlake.streaming.intake import StreamIntakeStore, intake_stream_result, run_intake_stream, start_intake_stream
 from leadlake.streaming.numbering import run_number_stream
 from leadlake.sources import read_table
@@ -262,3 +262,13 @@ def test_intake_stream_counts_posts_of_leads_decided_before(spark):
     spark.createDataFrame([late | {"lead_id": "lead-1"}, late | {"lead_id": "new"}], SUBMISSIONS).write.parquet(f"{feed}/submissions-2.parquet")
     got = intake_stream_result(run_intake_stream(spark, feed, leads, out))
     assert rows_of(got.select("lead_id", "form_variant", "n_rows")) == [("lead-0", "H", 2), ("lead-1", "H", 3), ("lead-2", "H", 2), ("new", "C", 1)]
+
+
+def test_first_view_stream_handles_many_pairs_in_one_call(spark):
+    loads = [(i, i, 1, "h", dt.datetime(2026, 1, 1)) for i in range(2 * BUCKETS)]
+    feed = scratch()
+    spark.createDataFrame(loads, "view_id long, session_id long, site_id int, page string, loaded_at timestamp_ntz").write.parquet(f"{feed}/page_views.parquet")
+    settings, out = read_table(spark, table_dir("sf0.001"), "site_settings"), scratch()
+    kept = state_operators(start_first_view(spark, feed, settings, out))
+    assert 0 < max(op["numRowsTotal"] for op in kept) <= BUCKETS
+    assert spark.read.parquet(f"{out}/rows").select("session_id").distinct().count() == len(loads)
