@@ -14,7 +14,7 @@ from leadlake.schemas import SUBMISSIONS
 from leadlake.streaming import jobs
 from leadlake.streaming.aggregates import run_posts_per_hour
 from leadlake.streaming.common import run_to_end
-from leadlake.streaming.dedup import BUCKETS, run_submit_dedup, start_first_view
+from leadlake.streaming.dedup import BUCKETS, run_submit_dedup, start_first_view, start_submit_dedup
 from leadlake.streaming.intake import StreamIntakeStore, intake_stream_result, run_intake_stream, start_intake_stream
 from leadlake.streaming.numbering import run_number_stream
 from leadlake.sources import read_table
@@ -272,3 +272,12 @@ def test_first_view_stream_handles_many_pairs_in_one_call(spark):
     kept = state_operators(start_first_view(spark, feed, settings, out))
     assert 0 < max(op["numRowsTotal"] for op in kept) <= BUCKETS
     assert spark.read.parquet(f"{out}/rows").select("session_id").distinct().count() == len(loads)
+
+
+def test_submit_dedup_handles_many_leads_in_one_call(spark):
+    feed, out = made_up_posts(spark, 2 * BUCKETS), scratch()
+    kept = state_operators(start_submit_dedup(spark, feed, out))
+    assert 0 < max(op["numRowsTotal"] for op in kept) <= BUCKETS
+    got = spark.read.parquet(f"{out}/rows")
+    assert got.count() == got.select("lead_id").distinct().count() == 2 * BUCKETS
+    assert got.select("received_at").distinct().count() == 1
