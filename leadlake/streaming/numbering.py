@@ -1,77 +1,53 @@
 """Numbering over arriving requests: each micro-batch is one numbering batch of the versioned store.
 
-The stored H leads seed a keyed state when the stream begins. A micro-batch asks it for its own leads and overlays the
-numbers handed out since, so the leads table is read once and not again. ``foreachBatch`` runs batches one after another on
+The stored H leads are copied when the stream begins and arrive in its first micro-batch. From then on its state, a plain
+streaming aggregate, holds them: a micro-batch gets its own leads from there and overlays the numbers handed out since, so
+the leads table is read once and not again. ``foreachBatch`` runs batches one after another on
 the driver, which makes the query the single writer of the counter; a replayed micro-batch finds its version committed and
 changes nothing.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import types as T
 
 from leadlake.plans.numbering import apply_numbering_batch
-from leadlake.schemas import LEADS
 from leadlake.sources import read_stream
 from leadlake.sources.numbering_store import CHANGES, NumberingStore
-from leadlake.streaming.common import run_to_end
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: What a number request needs to know of its lead; the state keeps it as text, in which no value is rounded.
-NUMBERING = [c for c in CHANGES.names if c != "id"]
-REQUEST = ["request_id", "requested_at"]
-
-# The processor runs in Python workers; ship it by value so workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-class KnownLeads(StatefulProcessor):
-    """Adds to each request what the state holds of its lead."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.lead = handle.getValueState("lead", ", ".join(f"{c} string" for c in NUMBERING))
+from leadlake.sources.store import FolderTable
+from leadlake.streaming.common import run_to_end, state_on_disk
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.lead.update(tuple(initialState.iloc[0][NUMBERING]))
+#: What a number request needs to know of its lead.
+KNOWN = T.StructType([T.StructField("lead_id", T.StringType()), T.StructField("lead", T.StructType([f for f in CHANGES if f.name != "id"]))])
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        found = self.lead.exists()
-        known = dict(zip(NUMBERING, self.lead.get())) if found else dict.fromkeys(NUMBERING)
-        for requests in rows:
-            yield requests[[*REQUEST, "lead_id"]].assign(found=found, **known)
 
-    def close(self) -> None:
-        pass
+def stored_leads(spark: SparkSession, store: NumberingStore) -> DataFrame:
+    """A stream of the stored H leads as they are when it begins."""
+    table = FolderTable(spark, f"{store.path}/stored_leads", KNOWN)
+    leads = store.base_leads.where(F.upper("landing_variant") == "H")
+    table.write_batch(leads.select(F.col("id").alias("lead_id"), F.struct(*KNOWN["lead"].dataType.names).alias("lead")), "start")
+    return spark.readStream.schema(KNOWN).parquet(table.batch_path("start"))
 
 
 def start_number_stream(spark: SparkSession, source_dir: str, store: NumberingStore, max_files_per_trigger: int | None = None, now=None):
-    as_text = [F.col(c).cast("string").alias(c) for c in NUMBERING]
-    seed = store.base_leads.where(F.upper("landing_variant") == "H").select(F.col("id").alias("lead_id"), *as_text)
-    requests = read_stream(spark, source_dir, "number_requests", max_files_per_trigger).groupBy("lead_id")
-    schema = f"request_id long, requested_at timestamp_ntz, lead_id string, found boolean, {', '.join(f'{c} string' for c in NUMBERING)}"
-    asked = requests.transformWithStateInPandas(KnownLeads(), schema, "Append", "None", seed.groupBy("lead_id"))
+    requests = read_stream(spark, source_dir, "number_requests", max_files_per_trigger)
+    named = stored_leads(spark, store).unionByName(requests.select("lead_id"), allowMissingColumns=True)
+    known = named.groupBy("lead_id").agg(F.max("lead").alias("lead"))  # in a micro-batch: of the leads that it names
+    asked = requests.withColumn("asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.checkpoint()  # the state is asked once, also by a batch that was stored before
-        known = [F.col(c).cast(LEADS[c].dataType).alias(c) for c in NUMBERING]
-        leads = batch.where("found").select(F.col("lead_id").alias("id"), F.lit("H").alias("landing_variant"), *known).dropDuplicates(["id"])
+        leads = batch.where("lead is not null").select(F.col("lead_id").alias("id"), F.lit("H").alias("landing_variant"), "lead.*")
         own = NumberingStore(spark, store.path, leads, store.base_counter)
-        apply_numbering_batch(own, batch.select(*REQUEST, "lead_id"), f"{epoch_id:012d}", now)
+        apply_numbering_batch(own, batch.where("asked").select("request_id", "requested_at", "lead_id"), f"{epoch_id:012d}", now)
 
-    provider = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)  # which this kind of state needs; a query keeps the setting it began with
-    try:
-        return asked.writeStream.foreachBatch(each).option("checkpointLocation", f"{store.path}/_progress").trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(STATE_STORE, provider)
+    with state_on_disk(spark):
+        return (
+            asked.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", f"{store.path}/_progress")
+            .trigger(availableNow=True).start()
+        )
 
 
 def run_number_stream(spark: SparkSession, source_dir: str, store: NumberingStore, max_files_per_trigger: int | None = None, now=None) -> DataFrame:

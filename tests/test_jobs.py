@@ -16,7 +16,7 @@ from leadlake.streaming.aggregates import run_posts_per_hour
 from leadlake.streaming.common import run_to_end
 from leadlake.streaming.dedup import BUCKETS, run_submit_dedup, start_first_view, start_submit_dedup
 from leadlake.streaming.intake import StreamIntakeStore, intake_stream_result, run_intake_stream, start_intake_stream
-from leadlake.streaming.numbering import run_number_stream
+from leadlake.streaming.numbering import run_number_stream, start_number_stream
 from leadlake.sources import read_table
 from leadlake.sources.numbering_store import NumberingStore
 from tests.conftest import rows_of, table_dir
@@ -281,3 +281,13 @@ def test_submit_dedup_handles_many_leads_in_one_call(spark):
     got = spark.read.parquet(f"{out}/rows")
     assert got.count() == got.select("lead_id").distinct().count() == 2 * BUCKETS
     assert got.select("received_at").distinct().count() == 1
+
+
+def test_number_stream_keeps_its_state_without_python(spark):
+    data = table_dir("sf0.01")
+    store = NumberingStore(spark, scratch(), read_table(spark, data, "leads"), 7)
+    assert {op["operatorName"] for op in state_operators(start_number_stream(spark, data, store))} == {"stateStoreSave"}
+    want = ["request_id", "found", "client_copy_number", "next_number"]
+    now = numbering.batch_time(read_table(spark, data, "number_requests"))
+    requests, leads = read_table(spark, data, "number_requests"), read_table(spark, data, "leads")
+    assert rows_of(store.results.read().select(*want)) == rows_of(numbering.assigned_numbers(requests, leads, 7, now).select(*want))
