@@ -8,6 +8,8 @@ before the shuffle and a lead id with very many rows never lands whole in one ta
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +21,15 @@ from leadlake.schemas import SUBMISSIONS
 POST_COLUMNS = [c for c in SUBMISSIONS.fieldNames() if c != "lead_id"]
 
 
-def judged_posts(submissions: DataFrame, *more: Column) -> DataFrame:
-    """One row per lead_id: the judged post's columns plus n_rows, the id's row count, and ``more`` aggregates."""
+def judged_posts(submissions: DataFrame, *more: Column, per: Sequence[str] = ("lead_id",)) -> DataFrame:
+    """One row per lead_id: the judged post's columns plus n_rows, the id's row count, and ``more`` aggregates.
+
+    ``per`` names other columns to take one post for each of their values."""
     order_key = F.struct(
         *[part for c in POST_COLUMNS for part in (F.col(c).isNull().alias(f"{c}__isnull"), F.col(c))]
     )
-    first = submissions.groupBy("lead_id").agg(F.min(order_key).alias("_first"), F.count(F.lit(1)).alias("n_rows"), *more)
-    return first.select("lead_id", *[F.col("_first")[c].alias(c) for c in POST_COLUMNS], *first.columns[2:])
+    first = submissions.groupBy(*per).agg(F.min(order_key).alias("_first"), F.count(F.lit(1)).alias("n_rows"), *more)
+    return first.select(*per, *[F.col("_first")[c].alias(c) for c in POST_COLUMNS], *first.columns[len(per) + 1 :])
 
 
 def _errors(*checks: tuple[Column, str]) -> Column:

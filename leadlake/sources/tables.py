@@ -9,10 +9,13 @@ lost job leaves that in use. Streams read what was delivered, not versions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlake.schemas import TABLES
@@ -63,3 +66,17 @@ def read_stream(spark: SparkSession, source_dir: str | Sequence[str], name: str,
     folders = [source_dir] if isinstance(source_dir, str) else source_dir
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true").option(*limit)
     return reduce(DataFrame.unionByName, [reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet") for folder in folders])
+
+
+def file_paths(rows: DataFrame) -> DataFrame:
+    """The files of a table that have rows, a row each with ``file_path``. No column of the table is read.
+
+    A stream that needs few columns for its state gives them along, so that its micro-batch reads the rest from the files.
+    """
+    return rows.where("_metadata.row_index = 0").select(F.col("_metadata.file_path").alias("file_path"))
+
+
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """The rows of table ``name`` in the files of ``file_paths``."""
+    literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(path)) for path in paths]
+    return spark.read.schema(TABLES[name]).option("recursiveFileLookup", "true").parquet(*literal)

@@ -5,26 +5,39 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKS_DB_CONF = "spark.sql.streaming.stateStore.rocksdb"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started within keep their state in RocksDB, not in memory. A query keeps the setting it began with."""
-    provider = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Streams started within have these settings. A query keeps those it began with."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, provider)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def state_on_disk(spark: SparkSession):
+    """Streams started within keep their state in RocksDB, not in memory, and don't look up each key again to count them."""
+    return _settings(spark, {STATE_STORE: ROCKS_DB, f"{ROCKS_DB_CONF}.trackTotalNumberOfRows": "false", f"{ROCKS_DB_CONF}.changelogCheckpointing.enabled": "true"})
+
+
+def one_state_task_per_core(spark: SparkSession):
+    """Streams started within deal their state to no more tasks than run at once, as each starts Python anew, which takes longer than its rows."""
+    return _settings(spark, {PARTITIONS: str(min(int(spark.conf.get(PARTITIONS)), max(2, spark.sparkContext.defaultParallelism)))})
 
 
 def event_time(ntz_col: str) -> Column:
@@ -42,16 +55,6 @@ def to_millis(ntz_col: str) -> Column:
     return F.expr(f"timestampdiff(MILLISECOND, {_EPOCH_NTZ}, {ntz_col})")
 
 
-def for_pandas(schema: T.StructType) -> T.StructType:
-    """``schema`` with longs as decimals: pandas turns longs beside nulls into floats, which round large ids."""
-    return T.StructType([T.StructField(f.name, T.DecimalType(20, 0) if f.dataType == T.LongType() else f.dataType) for f in schema])
-
-
-def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """The columns of ``schema`` in its types, then any others."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema], *[c for c in df.columns if c not in schema.names])
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

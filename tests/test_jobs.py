@@ -291,3 +291,16 @@ def test_number_stream_keeps_its_state_without_python(spark):
     now = numbering.batch_time(read_table(spark, data, "number_requests"))
     requests, leads = read_table(spark, data, "number_requests"), read_table(spark, data, "leads")
     assert rows_of(store.results.read().select(*want)) == rows_of(numbering.assigned_numbers(requests, leads, 7, now).select(*want))
+
+
+def test_submit_dedup_forgets_a_lead_once_no_post_can_repeat_it(spark):
+    """Made-up posts: the state of old ones takes no micro-batch of its own, and one that comes too late to tell is dropped."""
+    feed, out, start = scratch(), scratch(), dt.datetime(2026, 1, 1)
+    post = dict.fromkeys(SUBMISSIONS.names) | {"lead_id": "a"}
+    times = [start, start, start + dt.timedelta(minutes=10), start + dt.timedelta(days=2)]
+    spark.createDataFrame([post | {"received_at": t, "view_id": -i or None} for i, t in enumerate(times)], SUBMISSIONS).write.parquet(f"{feed}/submissions.parquet")
+    assert len(state_operators(start_submit_dedup(spark, feed, out))) == 1
+    late = [start + dt.timedelta(minutes=5), start + dt.timedelta(days=2, minutes=10), start + dt.timedelta(days=2, minutes=11)]
+    spark.createDataFrame([post | {"received_at": t, "view_id": 9} for t in late], SUBMISSIONS).write.parquet(f"{feed}/submissions-[2] b.parquet")
+    got = run_submit_dedup(spark, feed, out)
+    assert rows_of(got.select("received_at", "view_id")) == rows_of(spark.createDataFrame([(start, -1), (times[3], -3), (late[2], 9)], ["received_at", "view_id"]))
