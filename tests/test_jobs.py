@@ -304,3 +304,15 @@ def test_submit_dedup_forgets_a_lead_once_no_post_can_repeat_it(spark):
     spark.createDataFrame([post | {"received_at": t, "view_id": 9} for t in late], SUBMISSIONS).write.parquet(f"{feed}/submissions-[2] b.parquet")
     got = run_submit_dedup(spark, feed, out)
     assert rows_of(got.select("received_at", "view_id")) == rows_of(spark.createDataFrame([(start, -1), (times[3], -3), (late[2], 9)], ["received_at", "view_id"]))
+
+
+def test_intake_stream_groups_only_posts_of_repeated_or_stored_ids(spark):
+    feed = made_up_posts(spark, 2)
+    leads = read_table(spark, table_dir("sf0.001"), "leads")
+    post = dict.fromkeys(SUBMISSIONS.names) | {"form_variant": "C", "site_id": 1, "received_at": dt.datetime(2026, 1, 1)}
+    stored = leads.first().id
+    spark.createDataFrame([post | {"lead_id": "alone"}, post | {"lead_id": stored}], SUBMISSIONS).write.parquet(f"{feed}/submissions-2.parquet")
+    store = run_intake_stream(spark, feed, leads, scratch())
+    assert {r.lead_id for r in store.special.read().where("file_path is null").collect()} == {"lead-0", "lead-1", stored}
+    got = intake_stream_result(store).select("lead_id", "already_stored", "n_rows")
+    assert rows_of(got) == sorted([("lead-0", False, 2), ("lead-1", False, 2), ("alone", False, 1), (stored, True, 1)], key=repr)
