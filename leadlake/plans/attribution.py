payload_project: judge the posts once and join them only to their page loads

Symptom: Building lead records shuffled 264 MB and read 342 MB back for 0.08 GB of tables.
Evidence: The traffic source was joined back to the posts it came from, so the submissions were read, shuffled and judged twice, and all records were shuffled once more by lead id. Posts without a page load went through a union that judged them again.
Fix: The traffic source is worked out beside the other columns of a post. Posts without a page load stay in the one join with the lookup answers, dealt out by lead id so that they don't meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 657 -> 441 s, shuffle 2.69 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.58 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 2417 -> 1578 s, shuffle 16.22 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.46 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 631 -> 431 s, shuffle 2.65 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.57 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -26,9 +26,10 @@ def tracking_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("view_id", "e.param_key", "e.param_value", F.col("e.key_order").cast("int").alias("key_order"))
 
 
-def post_traffic_source(posts: DataFrame) -> DataFrame:
-    pairs = posts.select("lead_id", query_pairs("source_url").alias("_pairs"))
-    return pairs.select("lead_id", traffic_source(F.col("_pairs")).alias("traffic_source"))
+def post_traffic_source(posts: DataFrame, *others: str) -> DataFrame:
+    """Traffic source of each post, with its id and the columns named in ``others``."""
+    pairs = posts.select("lead_id", *others, query_pairs("source_url").alias("_pairs"))
+    return pairs.select("lead_id", *others, traffic_source(F.col("_pairs")).alias("traffic_source"))
 
 
 def traffic_source_of_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,13 +152,12 @@ def pseudonymise_person_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_records(decisions: DataFrame, page_views: DataFrame, answers: DataFrame, bound_ms: int = rules.LOOKUP_BOUND_MS) -> DataFrame:
     """Stored lead record of each accepted judged post (clear values)."""
-    accepted = decisions.where("accepted")
-    ips = in_time_answers(page_views, answers, bound_ms).select("view_id", F.col("ip_address").alias("_ip"))
-    src = post_traffic_source(accepted).withColumnRenamed("lead_id", "_lid")
+    posts = post_traffic_source(decisions.where("accepted"), *[c for c in decisions.columns if c != "lead_id"])
+    ips = in_time_answers(page_views, answers, bound_ms).select(F.col("view_id").alias("_view"), F.col("ip_address").alias("_ip"))
     is_h = F.col("form_variant") == "H"
-    # posts without a page load have nothing to look up, and would all meet in one task
-    with_ip = accepted.where("view_id is not null").join(ips, "view_id", "left")
-    joined = with_ip.unionByName(accepted.where("view_id is null").withColumn("_ip", F.lit(None).cast("string"))).join(src, F.col("lead_id") == F.col("_lid"), "left")
+    # posts without a page load have nothing to look up; dealt out by lead id, they don't all meet in one task
+    same_view = (F.coalesce("view_id", F.xxhash64("lead_id")) == F.col("_view")) & F.col("view_id").isNotNull()
+    joined = posts.join(ips, same_view, "left")
     return joined.select(
         F.col("lead_id").alias("id"),
         js_trim(or_empty("name")).alias("name"),
@@ -172,7 +171,7 @@ def lead_records(decisions: DataFrame, page_views: DataFrame, answers: DataFrame
         "q3_amount_needed",
         F.lit("").alias("q4_foreign_currency_account"),
         "source_url",
-        "traffic_source",
+        F.when(F.col("lead_id").isNotNull(), F.col("traffic_source")).alias("traffic_source"),
         or_empty("user_agent").alias("user_agent"),
         F.coalesce("_ip", F.lit("")).alias("ip_address"),
         device_class("user_agent").alias("device_type"),

@@ -1,7 +1,7 @@
 """Plan shapes that matter at scale: pushdown and pruning at the scan, checked broadcasts, and no
 single-partition exchange on the data paths."""
 
-from leadlake.plans import attribution, posts, settings
+from leadlake.plans import attribution, intake, posts, settings
 from leadlake.operators.posts import judged_posts
 from leadlake.sources import read_table
 from tests.conftest import table_dir
@@ -35,3 +35,9 @@ def test_judging_posts_combines_map_side_without_single_partition(spark):
 def test_reject_summary_has_no_single_partition_exchange(spark):
     assert "SinglePartition" not in plan(posts.reject_counts_by_field(spark, table_dir("sf0.01")))
     assert "SinglePartition" not in plan(attribution.forward_url(spark, table_dir("sf0.01")))
+
+
+def test_lead_records_read_and_judge_the_posts_once(spark):
+    text = plan(intake.payload_project(spark, table_dir("sf0.01")))
+    assert text.count("FileScan parquet") == 3
+    assert text.count("partial_min(struct(received_at__isnull") == 1

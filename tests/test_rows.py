@@ -4,10 +4,13 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlake.functions import rules
+from leadlake.operators.posts import decide
 from leadlake.plans import events, intake, posts, settings
 from leadlake.schemas import TABLES
+from leadlake.sources import read_table
 from tests.conftest import rows_of
 
 NOON = dt.datetime(2026, 3, 1, 12)
@@ -68,6 +71,15 @@ def test_records_of_accepted_posts(spark, folder):
     assert got["c1"].items() >= (empty | {"phone": "", "line_id": "", "user_agent": "", "ip_address": "", "traffic_source": "FB", "business_type": None, "landing_variant": None}).items()
 
 
+def test_records_of_posts_without_an_id_or_a_page_load(spark, folder):
+    rows = [H_POST, {**H_POST, "lead_id": None}, {**H_POST, "lead_id": "h2", "view_id": None}, {**H_POST, "lead_id": "h3", "view_id": 3}, {**H_POST, "lead_id": "h4", "source_url": None}]
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in TABLES["submissions"]])
+    posts = decide(spark.createDataFrame([tuple(row.get(c) for c in schema.names) for row in rows], schema), read_table(spark, folder, "leads"))
+    got = intake.lead_records(posts, read_table(spark, folder, "page_views"), read_table(spark, folder, "lookup_answers"))
+    want = [("h1", "News", "192.0.2.1"), (None, None, "192.0.2.1"), ("h2", "News", ""), ("h3", "News", ""), ("h4", None, "192.0.2.1")]
+    assert rows_of(got.select("id", "traffic_source", "ip_address")) == sorted(want, key=repr)
+
+
 def test_settings_of_posts_and_their_events(spark, folder):
     found = (1, True, "https://h.example/y", "@shop", ("22222222",))
     missing = (9, False, rules.DEFAULT_CONTACT_URL, "", tuple(rules.DEFAULT_DESTINATIONS))
