@@ -66,13 +66,29 @@ def special_ids(batch: DataFrame, leads: DataFrame) -> DataFrame:
     return known.where("file_path is not null or n_so_far > 1 or (n_so_far = 1 and already_stored)")
 
 
-def judged_once(posts: DataFrame, special: DataFrame) -> DataFrame:
-    """The judged post of each lead id of a micro-batch, with ``n_rows``, ``already_stored`` and whether it was ``known``, that is decided before."""
-    same = F.col("lead_id").eqNullSafe(F.col("_id"))
-    special = special.withColumnRenamed("lead_id", "_id")
-    alone = posts.join(special, same, "left_anti").withColumns({"n_rows": F.lit(1).cast("long"), "already_stored": F.lit(False), "known": F.lit(False)})
-    several = judged_posts(posts.join(special, same), F.max("n_so_far").alias("n_so_far"), F.max("already_stored").alias("already_stored"))
-    return alone.unionByName(several.withColumn("known", F.col("n_so_far") > F.col("n_rows")).drop("n_so_far"))
+def with_repeats(posts: DataFrame, special: DataFrame) -> DataFrame:
+    """The posts of a micro-batch, each the judged one of its lead id. Those of ``special`` ids, still to be judged, leave
+    their columns empty and stand whole in the column ``repeat``, so that the files are read once for both."""
+    joined = posts.join(special.withColumnRenamed("lead_id", "_id"), F.col("lead_id").eqNullSafe(F.col("_id")), "left")
+    alone = F.col("n_so_far").isNull()
+    return joined.select(
+        *[F.when(alone, F.col(c)).alias(c) for c in posts.columns],
+        F.when(~alone, F.struct(*posts.columns, "n_so_far", "already_stored")).alias("repeat"),
+        F.lit(1).cast("long").alias("n_rows"), F.lit(False).alias("already_stored"), F.lit(False).alias("known"),
+    )
+
+
+def judged_once(repeats: DataFrame) -> DataFrame:
+    """The judged post of each ``special`` lead id, with ``n_rows``, ``already_stored`` and whether it was ``known``, that is decided before."""
+    judged = judged_posts(repeats, F.max("n_so_far").alias("n_so_far"), F.max("already_stored").alias("already_stored"))
+    return judged.withColumn("known", F.col("n_so_far") > F.col("n_rows")).drop("n_so_far")
+
+
+def decided(judged: DataFrame, key: bytes) -> DataFrame:
+    """Decisions on judged posts, without what is not written. Only rejects keep codes of their person fields."""
+    judged = with_decision(judged)
+    judged = judged.withColumns({c: F.when(~F.col("accepted"), F.col(c)) for c in PERSON_FIELDS})
+    return coded(judged, key).drop("submitted_at", "view_id", "session_id", "source_url", "user_agent")
 
 
 def handle_batch(store: StreamIntakeStore, batch: DataFrame, batch_id: str, key: bytes, settings: DataFrame | None) -> None:
@@ -82,19 +98,19 @@ def handle_batch(store: StreamIntakeStore, batch: DataFrame, batch_id: str, key:
     paths = [r.file_path for r in special.where("file_path is not null").select("file_path").collect()]
     if not paths:
         return
-    judged = with_decision(judged_once(read_files(store.spark, "submissions", paths), special.where("file_path is null")))
-    # only rejects keep codes of their person fields
-    judged = judged.withColumns({c: F.when(~F.col("accepted"), F.col(c)) for c in PERSON_FIELDS})
-    judged = coded(judged, key).drop("submitted_at", "view_id", "session_id", "source_url", "user_agent").persist()
-    decisions = judged.where("not known")
+    posts = decided(with_repeats(read_files(store.spark, "submissions", paths), special.where("file_path is null")), key).persist()
+    repeats = decided(judged_once(posts.where("repeat is not null").select("repeat.*")), key).persist()
+    # written first: it needs the repeats only, so the posts are kept before several stages want them at once
+    store.counts.write_batch(repeats.where("known").select("lead_id", F.col("n_rows").alias("rows")), batch_id)
+    decisions = posts.where("repeat is null").drop("repeat").unionByName(repeats.where("not known"))
     store.leads.write_batch(merged_rows(decisions), batch_id)
-    store.counts.write_batch(judged.where("known").select("lead_id", F.col("n_rows").alias("rows")), batch_id)
     store.rejects.write_batch(reject_rows(decisions), batch_id)
     if settings is not None:
         events = fanout(decisions.where(F.col("accepted") & ~F.col("already_stored")), settings)
         store.outbox.write_batch(outbox_rows(events), batch_id)
     store.decisions.write_batch(decisions, batch_id)
-    judged.unpersist()
+    posts.unpersist()
+    repeats.unpersist()
 
 
 def start_intake_stream(

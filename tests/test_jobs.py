@@ -8,9 +8,11 @@ import tempfile
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlake.plans import analytics, events, intake, numbering
 from leadlake.schemas import SUBMISSIONS
+from leadlake.streaming import intake as intake_streaming
 from leadlake.streaming import jobs
 from leadlake.streaming.aggregates import run_posts_per_hour
 from leadlake.streaming.common import run_to_end
@@ -19,6 +21,7 @@ from leadlake.streaming.intake import StreamIntakeStore, intake_stream_result, r
 from leadlake.streaming.numbering import run_number_stream, start_number_stream
 from leadlake.sources import read_table
 from leadlake.sources.numbering_store import NumberingStore
+from leadlake.sources.tables import read_files
 from tests.conftest import rows_of, table_dir
 
 
@@ -316,3 +319,23 @@ def test_intake_stream_groups_only_posts_of_repeated_or_stored_ids(spark):
     assert {r.lead_id for r in store.special.read().where("file_path is null").collect()} == {"lead-0", "lead-1", stored}
     got = intake_stream_result(store).select("lead_id", "already_stored", "n_rows")
     assert rows_of(got) == sorted([("lead-0", False, 2), ("lead-1", False, 2), ("alone", False, 1), (stored, True, 1)], key=repr)
+
+
+def test_intake_stream_reads_the_posts_once(spark, monkeypatch):
+    """Made-up posts, some of repeated, stored and missing lead ids."""
+    feed, leads, read = made_up_posts(spark, 3), read_table(spark, table_dir("sf0.001"), "leads"), spark.sparkContext.accumulator(0)
+    post = dict.fromkeys(SUBMISSIONS.names) | {"form_variant": "C", "site_id": 1, "received_at": dt.datetime(2026, 1, 1)}
+    ids = ["alone", leads.first().id, None, None]
+    nullable = T.StructType([T.StructField(f.name, f.dataType) for f in SUBMISSIONS])
+    spark.createDataFrame([post | {"lead_id": i} for i in ids], nullable).write.parquet(f"{feed}/submissions-2.parquet")
+
+    def counted(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    monkeypatch.setattr(intake_streaming, "read_files", lambda *files: read_files(*files).mapInArrow(counted, nullable))
+    got = intake_stream_result(run_intake_stream(spark, feed, leads, scratch())).select("lead_id", "already_stored", "n_rows")
+    want = [(f"lead-{i}", False, 2) for i in range(3)] + [("alone", False, 1), (ids[1], True, 1), (None, False, 2)]
+    assert rows_of(got) == sorted(want, key=repr)
+    assert read.value == 10
