@@ -14,6 +14,7 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ROCKS_DB_CONF = "spark.sql.streaming.stateStore.rocksdb"
+VERSIONS_IN_MEMORY = "spark.sql.streaming.maxBatchesToRetainInMemory"
 PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -35,6 +36,11 @@ def state_on_disk(spark: SparkSession):
     return _settings(spark, {STATE_STORE: ROCKS_DB, f"{ROCKS_DB_CONF}.trackTotalNumberOfRows": "false", f"{ROCKS_DB_CONF}.changelogCheckpointing.enabled": "true"})
 
 
+def one_state_version_in_memory(spark: SparkSession):
+    """Streams started within keep only the latest version of their state in memory. A task that runs again reads the one before from its files."""
+    return _settings(spark, {VERSIONS_IN_MEMORY: "1"})
+
+
 def one_state_task_per_core(spark: SparkSession):
     """Streams started within deal their state to no more tasks than run at once, as each starts Python anew, which takes longer than its rows."""
     return _settings(spark, {PARTITIONS: str(min(int(spark.conf.get(PARTITIONS)), max(2, spark.sparkContext.defaultParallelism)))})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from leadlake.functions import rules
 from leadlake.functions.text import js_trim
 from leadlake.sources import read_stream
-from leadlake.streaming.common import event_time, run_to_end
+from leadlake.streaming.common import event_time, one_state_version_in_memory, run_to_end
 
 OUT = "view_id long, answer_id long, ip_address string"
 
@@ -32,10 +32,9 @@ def start_timed_enrichment(spark: SparkSession, source_dir: str | Sequence[str],
     answer = F.when(F.col("answer_id").isNotNull(), F.struct("answered", "answer_id", "ip_address"))
     first = joined.groupBy("view_id", "loaded").agg(F.min(answer).alias("first"))
     out = first.select("view_id", "first.answer_id", F.coalesce(js_trim(F.col("first.ip_address")), F.lit("")).alias("ip_address"))
-    return (
-        out.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")
-        .trigger(availableNow=True).start()
-    )
+    writer = out.writeStream.format("parquet").outputMode("append").option("path", f"{out_dir}/rows").option("checkpointLocation", f"{out_dir}/_progress")
+    with one_state_version_in_memory(spark):
+        return writer.trigger(availableNow=True).start()
 
 
 def run_timed_enrichment(spark: SparkSession, source_dir: str | Sequence[str], out_dir: str, bound_ms: int = rules.LOOKUP_BOUND_MS,

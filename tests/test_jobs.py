@@ -19,6 +19,7 @@ from leadlake.streaming.common import run_to_end
 from leadlake.streaming.dedup import BUCKETS, run_submit_dedup, start_first_view, start_submit_dedup
 from leadlake.streaming.intake import StreamIntakeStore, intake_stream_result, run_intake_stream, start_intake_stream
 from leadlake.streaming.numbering import run_number_stream, start_number_stream
+from leadlake.streaming.timed import start_timed_enrichment
 from leadlake.sources import read_table
 from leadlake.sources.numbering_store import NumberingStore
 from leadlake.sources.tables import read_files
@@ -339,3 +340,9 @@ def test_intake_stream_reads_the_posts_once(spark, monkeypatch):
     want = [(f"lead-{i}", False, 2) for i in range(3)] + [("alone", False, 1), (ids[1], True, 1), (None, False, 2)]
     assert rows_of(got) == sorted(want, key=repr)
     assert read.value == 10
+
+
+def test_timed_stream_keeps_one_version_of_its_state_in_memory(spark):
+    kept = state_operators(start_timed_enrichment(spark, table_dir("sf0.01"), scratch()))
+    used = [op["memoryUsedBytes"] for op in kept if op["operatorName"] == "symmetricHashJoin"]
+    assert len(used) == 2 and used[1] < used[0] / 2
